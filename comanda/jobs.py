@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from comanda.operators import orders as order_ops
+from comanda.plans import orders as O
+from comanda.plans import reports as R
 from comanda.plans import settlement as S
 from comanda.sources.sinks import fresh_dir, read_or_empty, write_dataset
 from comanda.sources.tables import read_table
@@ -75,3 +78,119 @@ def settlement_with_vendor_names(spark: SparkSession, source_dir: str, as_of: da
 def vendor_settlement_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every month's settlement, one row per month and vendor."""
     return S.vendor_settlement_history(_orders(spark, source_dir))
+
+
+# --- order tables -----------------------------------------------------------------------------
+
+def order_fees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order row with its exact fee split."""
+    return O.order_fees(_orders(spark, source_dir))
+
+
+def order_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order row with typed and display times."""
+    return order_ops.order_timestamps(_orders(spark, source_dir))
+
+
+def completed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows of completed orders."""
+    return O.completed_orders(_orders(spark, source_dir))
+
+
+def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line items of completed orders."""
+    return O.order_lines(_orders(spark, source_dir))
+
+
+def orders_dedup(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One row per order id, written as a table and read back."""
+    deduped = O.orders_dedup(_orders(spark, source_dir))
+    out = output_dir or fresh_dir(spark, "orders-dedup")
+    write_dataset(deduped, out)
+    return read_or_empty(spark, out, deduped.schema)
+
+
+def normalize_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders in the 33-column report form, newest first."""
+    return O.normalize_orders(_orders(spark, source_dir))
+
+
+# --- reports ----------------------------------------------------------------------------------
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return O.order_lines(_orders(spark, source_dir))
+
+
+def daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed orders per day."""
+    return R.daily_orders(_orders(spark, source_dir))
+
+
+def status_counts(spark: SparkSession, source_dir: str, only_completed: bool = True) -> DataFrame:
+    """Frequency of each status spelling."""
+    return R.status_counts(_orders(spark, source_dir), only_completed)
+
+
+def daily_product_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per day and product."""
+    return R.daily_product_quantity(_lines(spark, source_dir))
+
+
+def last_month_product_quantity(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Units per product in the month before ``as_of``'s."""
+    return R.last_month_product_quantity(_lines(spark, source_dir), as_of)
+
+
+def customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed orders and gross per customer name."""
+    return R.customer_totals(_orders(spark, source_dir))
+
+
+def product_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and sales per product."""
+    return R.product_popularity(_lines(spark, source_dir))
+
+
+def status_by_receipt(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed orders per status spelling and payment receipt."""
+    return R.status_by_receipt(_orders(spark, source_dir))
+
+
+def institution_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross and orders per institution."""
+    return R.institution_revenue(_orders(spark, source_dir))
+
+
+def takeaway_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Takeaway versus eat-in orders with shares."""
+    return R.takeaway_split(_orders(spark, source_dir))
+
+
+def peak_hours(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Completed orders per hour of creation in ``as_of``'s month."""
+    return R.peak_hours(_orders(spark, source_dir), as_of)
+
+
+def period_audit(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Row counts and dates around the monthly filter."""
+    return R.period_audit(_orders(spark, source_dir), as_of)
+
+
+def top_customers(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The customers with most completed orders."""
+    return R.top_k(R.customer_totals(_orders(spark, source_dir)), "orders", "nombre_cliente", k)
+
+
+def top_products(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The products with most units sold."""
+    return R.top_k(R.product_popularity(_lines(spark, source_dir)), "units", "producto", k)
+
+
+def top_institutions(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The institutions with most revenue."""
+    return R.top_k(R.institution_revenue(_orders(spark, source_dir)), "gross", "institucion", k)
+
+
+def newest_first_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order row, newest first, with its position."""
+    return R.newest_first_ranking(_orders(spark, source_dir))

@@ -74,3 +74,17 @@ def path_overlaps(a: str, b: str) -> bool:
     """True when one location lies inside the other (or they are the same)."""
     a_, b_ = a.rstrip("/") + "/", b.rstrip("/") + "/"
     return a_.startswith(b_) or b_.startswith(a_)
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cuts ``df``'s lineage by storing it in shared storage and reading it back.
+
+    Uses the session's reliable checkpoint folder when one is set, else writes a
+    Parquet table under the shared work folder. Either survives executor loss.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = fresh_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
