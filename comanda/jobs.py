@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comanda.operators import orders as order_ops
+from comanda.plans import catalog as C
+from comanda.plans import exports as X
 from comanda.plans import orders as O
 from comanda.plans import reports as R
 from comanda.plans import settlement as S
@@ -194,3 +196,83 @@ def top_institutions(spark: SparkSession, source_dir: str, k: int = 10) -> DataF
 def newest_first_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order row, newest first, with its position."""
     return R.newest_first_ranking(_orders(spark, source_dir))
+
+
+# --- catalog ----------------------------------------------------------------------------------
+
+def products_typed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product catalog with numeric price and stock."""
+    return C.products_typed(read_table(spark, source_dir, "productos"))
+
+
+def product_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog summary: products, in stock, mean/max/min price."""
+    return C.product_stats(C.products_typed(read_table(spark, source_dir, "productos")))
+
+
+def ingredient_options_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingredients with their options spread into numbered columns."""
+    return C.ingredient_options_wide(read_table(spark, source_dir, "ingredientes"))
+
+
+def option_fill_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many ingredients fill each numbered option column."""
+    return C.option_fill_counts(read_table(spark, source_dir, "ingredientes"))
+
+
+def city_activity_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inactive and active institutions per city."""
+    return C.city_activity_pivot(read_table(spark, source_dir, "instituciones"))
+
+
+def city_active_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Institutions per city with the share active."""
+    return C.city_active_share(read_table(spark, source_dir, "instituciones"))
+
+
+# --- exports ----------------------------------------------------------------------------------
+
+# Default export window: the whole of 2024.
+EXPORT_START = date(2024, 1, 1)
+EXPORT_END = date(2024, 12, 31)
+# Default cutoff for rewriting a by-vendor export.
+REWRITE_SINCE = date(2024, 7, 1)
+
+
+def completed_orders_monthly_export(spark: SparkSession, source_dir: str, since: date = EXPORT_START,
+                                    output_dir: str | None = None) -> DataFrame:
+    """Completed orders since ``since``, exported one folder per month, read back."""
+    return X.write_by_month(_orders(spark, source_dir), since, output_dir or fresh_dir(spark, "by-month"))
+
+
+def completed_orders_range_export(spark: SparkSession, source_dir: str, start: date | None = EXPORT_START,
+                                  end: date = EXPORT_END, output_dir: str | None = None) -> DataFrame:
+    """Completed orders between two dates, exported as one table, read back."""
+    return X.write_date_range(_orders(spark, source_dir), start, end, output_dir or fresh_dir(spark, "range"))
+
+
+def completed_orders_vendor_export(spark: SparkSession, source_dir: str, start: date = EXPORT_START,
+                                   end: date = EXPORT_END, output_dir: str | None = None) -> DataFrame:
+    """Completed orders between two dates, exported one folder per raw vendor id, read back."""
+    return X.write_by_vendor(_orders(spark, source_dir), start, end, output_dir or fresh_dir(spark, "by-vendor"))
+
+
+def vendor_export_rewrite_relabel(spark: SparkSession, source_dir: str, since: date = REWRITE_SINCE,
+                                  export_dir: str | None = None, output_dir: str | None = None,
+                                  start: date = EXPORT_START, end: date = EXPORT_END) -> DataFrame:
+    """Rewrites a by-vendor export from ``since`` on, one folder per vendor name, read back.
+
+    Without ``export_dir`` the by-vendor export is first produced from the snapshot.
+    """
+    if export_dir is None:
+        export_dir = fresh_dir(spark, "by-vendor")
+        X.write_by_vendor(_orders(spark, source_dir), start, end, export_dir)
+    export = X.read_vendor_export(spark, export_dir)
+    target = output_dir or fresh_dir(spark, "by-vendor-name")
+    return X.rewrite_relabel(export, read_table(spark, source_dir, "cafeterias"), since, export_dir, target)
+
+
+def column_width_profile(spark: SparkSession, source_dir: str, start: date = EXPORT_START,
+                         end: date = EXPORT_END) -> DataFrame:
+    """Display widths per vendor group and order column of the by-vendor export."""
+    return X.column_width_profile(X.vendor_export_rows(_orders(spark, source_dir), start, end))
