@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 from comanda.operators import orders as order_ops
 from comanda.plans import catalog as C
+from comanda.plans import customers as CU
+from comanda.plans import quality as Q
+from comanda.plans import vendors as V
 from comanda.plans import exports as X
 from comanda.plans import orders as O
 from comanda.plans import reports as R
@@ -276,3 +279,118 @@ def column_width_profile(spark: SparkSession, source_dir: str, start: date = EXP
                          end: date = EXPORT_END) -> DataFrame:
     """Display widths per vendor group and order column of the by-vendor export."""
     return X.column_width_profile(X.vendor_export_rows(_orders(spark, source_dir), start, end))
+
+
+# --- customers --------------------------------------------------------------------------------
+
+def customer_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer document and month: orders, gross, distinct vendors."""
+    return CU.customer_monthly_activity(_orders(spark, source_dir))
+
+
+def customer_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each completed order with its customer's running count and spend."""
+    return CU.customer_running_spend(_orders(spark, source_dir))
+
+
+def repeat_customer_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: customers, repeat customers and their share."""
+    return CU.repeat_customer_rate(_orders(spark, source_dir))
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly cohorts of first orders and their later activity."""
+    return CU.customer_cohorts(_orders(spark, source_dir))
+
+
+def orphan_customer_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: orders and those whose customer is not a registered app user."""
+    return CU.orphan_customer_orders(_orders(spark, source_dir), read_table(spark, source_dir, "usuarios_app"))
+
+
+def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer documents linked into persons through shared phone numbers."""
+    return CU.customer_identity_resolution(_orders(spark, source_dir), read_table(spark, source_dir, "usuarios_app"))
+
+
+# --- vendors ----------------------------------------------------------------------------------
+
+def vendor_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor and day: orders, gross, vendor net."""
+    return V.vendor_daily_revenue(_orders(spark, source_dir))
+
+
+def product_sales_by_vendor_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, sales and orders per vendor, month and product."""
+    return V.product_sales_by_vendor_month(_orders(spark, source_dir))
+
+
+def cancellation_rate_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor and month: placed, completed and cancelled orders."""
+    return V.cancellation_rate_by_vendor(_orders(spark, source_dir))
+
+
+def fulfilment_time_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor: minutes from creation to completion."""
+    return V.fulfilment_time_by_vendor(_orders(spark, source_dir))
+
+
+def vendor_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor and month: gross against the previous month."""
+    return V.vendor_month_over_month(S.vendor_settlement_history(_orders(spark, source_dir)))
+
+
+def vendor_monthly_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vendors ranked by net payout within each month."""
+    return V.vendor_monthly_rank(S.vendor_settlement_history(_orders(spark, source_dir)))
+
+
+def city_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross of completed orders per city of the ordering institution."""
+    return V.city_revenue(_orders(spark, source_dir), read_table(spark, source_dir, "instituciones"))
+
+
+def unknown_vendor_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders naming a vendor id the vendor table lacks, per raw id."""
+    return V.unknown_vendor_orders(_orders(spark, source_dir), read_table(spark, source_dir, "cafeterias"))
+
+
+def item_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed orders whose gross differs from item totals plus fee."""
+    return V.item_total_mismatch(_orders(spark, source_dir))
+
+
+def ordered_products_out_of_stock(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Products sold in ``as_of``'s month although listed without stock."""
+    return V.ordered_products_out_of_stock(_orders(spark, source_dir), read_table(spark, source_dir, "productos"), as_of)
+
+
+def unmatched_item_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item names that match no catalog product."""
+    return V.unmatched_item_names(_orders(spark, source_dir), read_table(spark, source_dir, "productos"))
+
+
+def product_pairs(spark: SparkSession, source_dir: str, min_orders: int = 2) -> DataFrame:
+    """Products bought together, with co-occurrence counts and support."""
+    return V.product_pairs(_orders(spark, source_dir), min_orders)
+
+
+# --- quality ----------------------------------------------------------------------------------
+
+def order_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw order column: nulls, blanks and unreadable cells."""
+    return Q.order_quality_profile(_orders(spark, source_dir))
+
+
+def snapshot_ingest_validate(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Validated ingestion of the seven tables, bad orders quarantined."""
+    return Q.snapshot_ingest_validate(spark, source_dir, quarantine_dir or fresh_dir(spark, "quarantine"))
+
+
+def scan_limit_count(spark: SparkSession, source_dir: str, table: str = "ordenes", n: int | None = 1000) -> DataFrame:
+    """How many rows a preview scan of at most ``n`` rows returns (0 or None: all)."""
+    return read_table(spark, source_dir, table, limit=n).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# The preview scan's row count restated in DuckDB, for the default bound of 1000 order rows.
+SCAN_LIMIT_COUNT_SQL = "SELECT CAST(least(count(*), 1000) AS BIGINT) AS rows FROM ordenes"

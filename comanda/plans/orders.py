@@ -43,17 +43,19 @@ def completed_orders(orders: DataFrame) -> DataFrame:
     return completed(orders).select(*ORDER_COLUMNS)
 
 
-def order_lines(orders: DataFrame, rates: FeeRates = DEFAULT_RATES) -> DataFrame:
+def order_lines(orders: DataFrame, rates: FeeRates = DEFAULT_RATES, carry: list[str] | None = None) -> DataFrame:
     """One row per line item of each completed order (exact repeats of an order once).
 
     ``line_no`` is the item's 1-based place in its list; null elements give no line,
     unreadable lists give none at all. Each line repeats its order's customer, date,
     gross, product value and vendor net, so those must never be summed over lines.
+    ``carry`` names further order columns to repeat on every line.
     """
+    carry = carry or []
     base = with_fees(with_times(completed_distinct(orders)), rates)
     exploded = base.select(
         "id_orden", "nombre_cliente", "created_date",
-        F.col("monto_value").alias("monto"), "product_value", "vendor_net",
+        F.col("monto_value").alias("monto"), "product_value", "vendor_net", *carry,
         F.posexplode(item_texts("productos_json")).alias("pos", "element"),
     ).where(F.col("element").isNotNull())
     fields = item_fields(item_record(F.col("element")))
@@ -65,7 +67,7 @@ def order_lines(orders: DataFrame, rates: FeeRates = DEFAULT_RATES) -> DataFrame
         fields["cantidad"].alias("cantidad"),
         fields["precio_unitario"].alias("precio_unitario"),
         fields["precio_total"].alias("precio_total"),
-        "created_date", "monto", "product_value", "vendor_net",
+        "created_date", "monto", "product_value", "vendor_net", *carry,
     )
 
 
