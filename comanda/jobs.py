@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comanda.operators import orders as order_ops
+from comanda.plans import batch as B
 from comanda.plans import catalog as C
 from comanda.plans import customers as CU
 from comanda.plans import quality as Q
@@ -24,6 +25,7 @@ from comanda.plans import exports as X
 from comanda.plans import orders as O
 from comanda.plans import reports as R
 from comanda.plans import settlement as S
+from comanda.plans import sketches as K
 from comanda.sources.sinks import fresh_dir, read_or_empty, write_dataset
 from comanda.sources.tables import read_table
 
@@ -394,3 +396,46 @@ def scan_limit_count(spark: SparkSession, source_dir: str, table: str = "ordenes
 
 # The preview scan's row count restated in DuckDB, for the default bound of 1000 order rows.
 SCAN_LIMIT_COUNT_SQL = "SELECT CAST(least(count(*), 1000) AS BIGINT) AS rows FROM ordenes"
+
+
+# --- stores and the nightly run ---------------------------------------------------------------
+
+# Default months rerun into the settlement store: autumn 2024, one month twice, one empty month.
+RERUN_AS_OF = [date(2024, 9, 15), date(2024, 10, 15), date(2024, 11, 15), date(2024, 10, 1), date(2030, 1, 15)]
+
+
+def settlement_history_rerun(spark: SparkSession, source_dir: str, as_of_dates: list[date] | None = None,
+                             store_dir: str | None = None) -> DataFrame:
+    """Writes each listed month into a settlement store partitioned by month; returns the whole store."""
+    store = store_dir or fresh_dir(spark, "settlement-store")
+    S.rerun_months(_orders(spark, source_dir), as_of_dates or RERUN_AS_OF, store)
+    schema = T.StructType(
+        [T.StructField("vendor", T.StringType())]
+        + [T.StructField(c, T.DecimalType(28, 3)) for c in S.SETTLEMENT_MEASURES]
+        + [T.StructField("period", T.StringType())]
+    )
+    stored = read_or_empty(spark, store, schema)
+    return stored.select("period", "vendor", *S.SETTLEMENT_MEASURES)
+
+
+def batch_report_run(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF,
+                     output_dir: str | None = None) -> DataFrame:
+    """The nightly run of every report bundle; returns the manifest of datasets written."""
+    return B.batch_report_run(spark, source_dir, output_dir or fresh_dir(spark, "bundles"), as_of)
+
+
+# --- approximate reports ----------------------------------------------------------------------
+
+def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per vendor and month."""
+    return K.approx_distinct_customers(_orders(spark, source_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles and 95th percentile of order gross per vendor."""
+    return K.approx_amount_quantiles(_orders(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """Approximate best-selling products from bounded-memory summaries."""
+    return K.approx_top_products(_orders(spark, source_dir), k)
