@@ -26,6 +26,7 @@ from comanda.plans import orders as O
 from comanda.plans import reports as R
 from comanda.plans import settlement as S
 from comanda.plans import sketches as K
+from comanda.streaming import orders as ST
 from comanda.sources.sinks import fresh_dir, read_or_empty, write_dataset
 from comanda.sources.tables import read_table
 
@@ -439,3 +440,24 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """Approximate best-selling products from bounded-memory summaries."""
     return K.approx_top_products(_orders(spark, source_dir), k)
+
+
+# --- streaming --------------------------------------------------------------------------------
+
+def _stream_source(source_dir: str) -> str:
+    return f"{source_dir.rstrip('/')}/ordenes.parquet"
+
+
+def streaming_vendor_settlement(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Monthly vendor settlement kept current over the order stream; the table after all input."""
+    return ST.streaming_vendor_settlement(spark, _stream_source(source_dir), work_dir or fresh_dir(spark, "stream-settlement"))
+
+
+def streaming_hourly_orders(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Completed orders per vendor and hour over the order stream."""
+    return ST.streaming_hourly_orders(spark, _stream_source(source_dir), work_dir or fresh_dir(spark, "stream-hourly"))
+
+
+def streaming_completed_orders_sink(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Completed orders appended once each to a clean table over the order stream."""
+    return ST.streaming_completed_orders_sink(spark, _stream_source(source_dir), work_dir or fresh_dir(spark, "stream-clean"))

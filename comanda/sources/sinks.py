@@ -61,11 +61,26 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return spark.read.schema(schema).format(fmt).option("basePath", path).load(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Like :func:`read_dataset`, but an absent dataset reads as no rows with ``schema``."""
+def _status(spark: SparkSession, path: str):
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    return fs.getFileStatus(jvm_path) if fs.exists(jvm_path) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    return _status(spark, path) is not None
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder."""
+    status = _status(spark, path)
+    return status is not None and status.isFile()
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Like :func:`read_dataset`, but an absent dataset reads as no rows with ``schema``."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return read_dataset(spark, path, schema, fmt)
 

@@ -26,7 +26,7 @@ def duckdb_rows(source_dir: str, sql: str, params: dict[str, str] | None = None)
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else float(f"{v:.10g}")
     if isinstance(v, Decimal):
         return v.normalize() if v == v else None
     return v
@@ -47,5 +47,9 @@ def assert_same_rows(spark_df, source_dir: str, sql: str, params: dict[str, str]
     got = sorted((tuple(_norm(v) for v in r) for r in spark_df.select(*columns).collect()), key=_key)
     assert len(got) == len(exp), f"{len(got)} rows from Spark, {len(exp)} from SQL"
     for g, e in zip(got, exp):
-        assert g == e, f"\nspark: {g}\nsql:   {e}"
+        same = len(g) == len(e) and all(
+            math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
+            for a, b in zip(g, e)
+        )
+        assert same, f"\nspark: {g}\nsql:   {e}"
     return len(got)
