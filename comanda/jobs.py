@@ -22,6 +22,7 @@ from comanda.plans import customers as CU
 from comanda.plans import quality as Q
 from comanda.plans import vendors as V
 from comanda.plans import exports as X
+from comanda.plans import models as M
 from comanda.plans import orders as O
 from comanda.plans import reports as R
 from comanda.plans import settlement as S
@@ -461,3 +462,29 @@ def streaming_hourly_orders(spark: SparkSession, source_dir: str, work_dir: str
 def streaming_completed_orders_sink(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Completed orders appended once each to a clean table over the order stream."""
     return ST.streaming_completed_orders_sink(spark, _stream_source(source_dir), work_dir or fresh_dir(spark, "stream-clean"))
+
+
+# --- models and matching ----------------------------------------------------------------------
+
+# Orders created before this day train the cancellation model; later ones are held out.
+TRAIN_BEFORE = date(2024, 9, 1)
+
+
+def order_cancellation_model(spark: SparkSession, source_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+    """Cancellation risk of every order, from a model trained on earlier months.
+
+    ``held_out_auc`` repeats the model's area under the ROC curve on the months
+    from ``train_before`` on.
+    """
+    scores, auc = M.order_cancellation_model(_orders(spark, source_dir), train_before)
+    return scores.withColumn("held_out_auc", F.lit(auc).cast("double"))
+
+
+def vendor_demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 28) -> DataFrame:
+    """Each vendor's forecast daily completed orders for the coming ``horizon`` days."""
+    return M.vendor_demand_forecast(_orders(spark, source_dir), horizon)
+
+
+def vendor_name_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vendor codes and name variants resolved to canonical vendors."""
+    return M.vendor_name_matching(_orders(spark, source_dir), read_table(spark, source_dir, "cafeterias"))
