@@ -29,14 +29,14 @@ from comanda.plans import settlement as S
 from comanda.plans import sketches as K
 from comanda.streaming import orders as ST
 from comanda.sources.sinks import fresh_dir, read_or_empty, write_dataset
-from comanda.sources.tables import read_table
+from comanda.sources.tables import read_table, spread
 
 # The report date used when a job is run without one: mid-November 2024.
 DEFAULT_AS_OF = date(2024, 11, 15)
 
 
 def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "ordenes")
+    return spread(read_table(spark, source_dir, "ordenes"))
 
 
 def _as_schema(df: DataFrame, first: list[T.StructField] | None = None) -> T.StructType:

@@ -92,14 +92,13 @@ def path_overlaps(a: str, b: str) -> bool:
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Cuts ``df``'s lineage by storing it in shared storage and reading it back.
+    """Cuts ``df``'s lineage by writing it as a Parquet table in shared storage and reading it back.
 
-    Uses the session's reliable checkpoint folder when one is set, else writes a
-    Parquet table under the shared work folder. Either survives executor loss.
+    The table goes under the session's checkpoint folder when one is set (else
+    the shared work folder), so it survives the loss of any executor; the data is
+    computed once, and later steps read it column by column.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     path = fresh_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -34,6 +34,18 @@ def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parq
     return df.limit(limit) if limit else df
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads a scan that arrived in fewer splits than the cluster has task slots.
+
+    A snapshot written as one large row group is read by one task, which would
+    then parse every row alone. Such a scan is dealt round-robin over
+    ``min_partitions`` (default: the default parallelism); a scan that is already
+    split at least that finely (any large table) is left exactly as it is.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_ragged(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
     """Reads records whose keys differ from one to the next; absent keys become null.
 
