@@ -89,6 +89,22 @@ def order_date(c: Column | str) -> Column:
     return F.to_date(order_timestamp(c))
 
 
+def day_first_date(c: Column | str, strict: bool = False) -> Column:
+    """A ``dd/mm/yyyy`` date (one- or two-digit day and month); impossible dates are null.
+
+    With ``strict`` an unreadable non-null value raises instead, for inputs that
+    must be clean.
+    """
+    c = _col(c)
+    return F.to_date(c, "d/M/yyyy") if strict else F.try_to_date(c, "d/M/yyyy")
+
+
+def month_bounds(as_of) -> tuple[Column, Column]:
+    """First and last day of ``as_of``'s calendar month."""
+    start = F.trunc(F.lit(as_of).cast("date"), "month")
+    return start, F.last_day(start)
+
+
 def _hms(h: Column, m: Column, s: Column) -> Column:
     ok = h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
     return F.when(ok, F.format_string("%02d:%02d:%02d", h, m, s))

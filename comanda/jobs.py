@@ -25,6 +25,7 @@ from comanda.plans import exports as X
 from comanda.plans import models as M
 from comanda.plans import orders as O
 from comanda.plans import reports as R
+from comanda.plans import search as SE
 from comanda.plans import settlement as S
 from comanda.plans import sketches as K
 from comanda.streaming import orders as ST
@@ -488,3 +489,13 @@ def vendor_demand_forecast(spark: SparkSession, source_dir: str, horizon: int =
 def vendor_name_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vendor codes and name variants resolved to canonical vendors."""
     return M.vendor_name_matching(_orders(spark, source_dir), read_table(spark, source_dir, "cafeterias"))
+
+
+# --- search -----------------------------------------------------------------------------------
+
+def table_search_page(spark: SparkSession, source_dir: str, table: str = "ordenes", term: str | None = "piña",
+                      sort: list[tuple[str, str]] | None = None, page: int = 0, size: int = 10) -> DataFrame:
+    """One sorted page of the rows of ``table`` whose text matches ``term``."""
+    df = read_table(spark, source_dir, table)
+    df = spread(df) if table in ("ordenes", "usuarios_app") else df
+    return SE.table_search_page(df, term, sort if sort is not None else [("fecha_creacion", "desc")], page, size)

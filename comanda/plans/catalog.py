@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from comanda.functions.duckdb_sql import money_sql
 from comanda.functions.parsing import MONEY_TYPE, money, whole_number
@@ -57,6 +58,12 @@ def ingredient_options_wide(ingredients: DataFrame, width: int | None = None, co
     There are as many as the longest list (pass ``width`` to skip that pass);
     shorter lists are padded with nulls and prices keep 3 places.
     """
+    dtype = ingredients.schema[column].dataType
+    if not isinstance(dtype, T.ArrayType):
+        # Options held as a single record or map are kept whole, as JSON text.
+        if isinstance(dtype, (T.StructType, T.MapType)):
+            return ingredients.withColumn(column, F.to_json(column))
+        return ingredients
     width = option_width(ingredients, column) if width is None else width
     others = [c for c in ingredients.columns if c != column]
     return ingredients.select(*others, *[c.alias(n) for n, c in _option_columns(column, width)])
