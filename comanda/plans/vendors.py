@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from comanda.functions.duckdb_sql import (
     COMPLETED_ORDERS_TYPED_SQL, COMPLETED_SQL, money_sql, order_timestamp_sql,
 )
-from comanda.functions.items import item_fields, item_record, item_texts
-from comanda.functions.parsing import SUM_TYPE, is_cancelled, is_completed, name_key, period
+from comanda.functions.items import item_texts
+from comanda.functions.parsing import SUM_TYPE, is_cancelled, is_completed, money, name_key, period
 from comanda.operators.lookups import sized_for_broadcast
 from comanda.operators.orders import (
     completed_distinct, distinct_orders, in_month, with_amounts, with_fees, with_times, with_vendor,
@@ -141,11 +141,15 @@ def item_total_mismatch(orders: DataFrame) -> DataFrame:
     """Completed orders whose gross differs from their item totals plus service fee.
 
     Item totals are summed inside each order's own item list (a higher-order
-    ``aggregate``), so no line table is built or joined back.
+    ``aggregate``), so no line table is built or joined back; each element's total
+    is read with ``get_json_object``, which needs no full record parse.
     """
     rows = with_amounts(completed_distinct(orders))
     texts = F.filter(item_texts("productos_json"), lambda e: e.isNotNull())
-    totals = F.transform(texts, lambda e: item_fields(item_record(e))["precio_total"].cast(SUM_TYPE))
+    zero = F.lit(0).cast("decimal(18,3)")
+    totals = F.transform(
+        texts, lambda e: F.coalesce(money(F.get_json_object(e, "$.precioTotal")), zero).cast(SUM_TYPE)
+    )
     items_total = F.aggregate(totals, F.lit(0).cast(SUM_TYPE), lambda acc, x: (acc + x).cast(SUM_TYPE))
     rows = rows.withColumn("items_total", F.coalesce(items_total, F.lit(0).cast(SUM_TYPE)))
     expected = (F.col("items_total") + F.col("tasa_value")).cast(SUM_TYPE)
