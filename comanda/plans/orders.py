@@ -13,7 +13,7 @@ from comanda.functions.duckdb_sql import (
     COMPLETED_SQL, fee_select_sql, money_sql, order_timestamp_sql,
 )
 from comanda.functions.fees import DEFAULT_RATES, FEE_COLUMNS, FeeRates
-from comanda.functions.items import item_fields, item_record, item_texts
+from comanda.functions.items import ITEM_SCHEMA, STRICT_JSON, item_fields, item_record, item_texts
 from comanda.functions.parsing import MONEY_TYPE, day_label, pickup_time
 from comanda.operators.orders import (
     completed, completed_distinct, with_fees, with_times,
@@ -91,11 +91,17 @@ def normalize_orders(orders: DataFrame, rates: FeeRates = DEFAULT_RATES) -> Data
     Dates and times get display forms (``dd/MM/yyyy``, ``HH:mm:ss``), amounts are
     exact decimals with the fee split, the item list is re-encoded as compact JSON
     (unreadable lists stay as written) and the typed ``created_at``,
-    ``created_date`` and ``items`` ride along for later steps.
+    ``created_date`` and ``items`` ride along for later steps. ``items`` is one
+    typed parse of the whole list, null when an element is not a record; the
+    line-item table reads such lists element by element.
     """
     typed = with_fees(with_times(orders.dropDuplicates()), rates)
     parsed = item_texts("productos_json")
-    items = F.transform(parsed, lambda e: item_record(e))
+    items = F.from_json(
+        F.when(F.ltrim("productos_json").startswith("{"), F.concat(F.lit("["), "productos_json", F.lit("]")))
+        .otherwise(F.col("productos_json")),
+        f"array<{ITEM_SCHEMA}>", STRICT_JSON,
+    )
     out = typed.select(
         "id_orden", "documento_cliente", "nombre_cliente",
         day_label("created_date").alias("fecha_creacion_str"),
