@@ -22,6 +22,7 @@ from comanda.functions.items import item_texts
 from comanda.functions.parsing import is_cancelled, is_completed, name_key
 from comanda.operators.lookups import latest_vendor_names, sized_for_broadcast
 from comanda.operators.orders import distinct_orders, with_amounts, with_times
+from comanda.sources.sinks import materialize
 
 # --- cancellation risk ------------------------------------------------------------------------
 
@@ -57,13 +58,13 @@ def cancellation_features(orders: DataFrame) -> DataFrame:
 
 def cancellation_pipeline() -> Pipeline:
     """Category indexing and one-hot encoding, then an L2-regularised logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, standardization=True,
                                maxIter=50)
-    return Pipeline(stages=indexers + [encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def order_cancellation_model(orders: DataFrame, train_before: date) -> tuple[DataFrame, float]:
@@ -71,9 +72,11 @@ def order_cancellation_model(orders: DataFrame, train_before: date) -> tuple[Dat
 
     Returns the scores (``id_orden``, ``created_at``, ``vendor``, ``cancel_probability``,
     ``predicted_cancel``, ``cancelled``) and the area under the ROC curve on the
-    labelled orders from ``train_before`` on, the held-out months.
+    labelled orders from ``train_before`` on, the held-out months. The feature
+    table is stored once in shared storage, so fitting, evaluating and scoring do
+    not each re-read and re-parse the raw orders.
     """
-    feats = cancellation_features(orders)
+    feats = materialize(cancellation_features(orders), "cancellation-features")
     cutoff = F.lit(train_before).cast("timestamp_ntz")
     train = feats.where(F.col("label").isNotNull() & (F.col("created_at") < cutoff))
     fitted = cancellation_pipeline().fit(train)
