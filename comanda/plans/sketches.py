@@ -18,6 +18,7 @@ from comanda.functions.parsing import MONEY_TYPE, period
 from comanda.operators.lookups import sized_for_broadcast
 from comanda.operators.orders import completed, completed_distinct, with_amounts, with_times, with_vendor
 from comanda.plans.orders import order_lines
+from comanda.sources.sinks import materialize
 
 # Relative standard deviation of the distinct-count sketch: 95% of estimates fall within about 2%.
 DISTINCT_RSD = 0.01
@@ -34,6 +35,8 @@ def approx_distinct_customers(orders: DataFrame) -> DataFrame:
 
     Large groups use HyperLogLog++; groups estimated below ``EXACT_BELOW`` are
     recounted exactly over their own (bounded) rows, so small counts are exact.
+    The estimates (one row per group) are stored once, so the size check and the
+    final join do not recompute them.
     """
     rows = with_vendor(with_times(completed(orders))).where(F.col("created_date").isNotNull())
     customer = F.trim("documento_cliente")
@@ -41,9 +44,9 @@ def approx_distinct_customers(orders: DataFrame) -> DataFrame:
         "vendor", period("created_date").alias("period"),
         F.when(customer != "", customer).alias("customer"),
     )
-    approx = rows.groupBy("vendor", "period").agg(
+    approx = materialize(rows.groupBy("vendor", "period").agg(
         F.approx_count_distinct("customer", DISTINCT_RSD).alias("approx")
-    )
+    ), "distinct-estimates")
     small = approx.where(F.col("approx") < EXACT_BELOW).select("vendor", "period")
     exact = (
         rows.where(F.col("customer").isNotNull())
