@@ -28,7 +28,7 @@ from comanda.functions.parsing import MONEY_TYPE
 
 @dataclass(frozen=True)
 class FeeRates:
-    """The commission and withholding rates; the defaults are the platform's contract."""
+    """The commission and withholding rates; the defaults are the platform's standard rates."""
 
     commission: Decimal = Decimal("0.02")
     withholding: Decimal = Decimal("0.015")

@@ -1,7 +1,7 @@
 """Learned and matched views of the orders: cancellation risk, demand forecasts, vendor matching.
 
 All three are Spark jobs end to end: the cancellation model is a Spark ML
-pipeline trained by distributed gradient steps, the forecast is grouped
+estimator trained by distributed gradient steps, the forecast is grouped
 aggregates over a per-vendor calendar, and name matching is an equi-join on
 shared name tokens against the (small, size-checked, broadcast) vendor list.
 """
@@ -56,7 +56,7 @@ def cancellation_features(orders: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_pipeline() -> Pipeline:
+def cancellation_estimator() -> Pipeline:
     """Category indexing and one-hot encoding, then an L2-regularised logistic regression."""
     indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
@@ -79,7 +79,7 @@ def order_cancellation_model(orders: DataFrame, train_before: date) -> tuple[Dat
     feats = materialize(cancellation_features(orders), "cancellation-features")
     cutoff = F.lit(train_before).cast("timestamp_ntz")
     train = feats.where(F.col("label").isNotNull() & (F.col("created_at") < cutoff))
-    fitted = cancellation_pipeline().fit(train)
+    fitted = cancellation_estimator().fit(train)
     scored = fitted.transform(feats)
     held_out = scored.where(F.col("label").isNotNull() & (F.col("created_at") >= cutoff))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held_out) \

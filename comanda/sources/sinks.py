@@ -35,14 +35,19 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def write_dataset(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                  mode: str = "overwrite", replace_partitions: bool = False,
+                  mode: str = "errorifexists", replace_partitions: bool = False,
                   max_records_per_file: int | None = None) -> None:
     """Writes ``df`` to ``path``.
 
-    ``replace_partitions`` overwrites only the partitions present in ``df``;
-    ``max_records_per_file`` splits a large partition into several files so one
-    hot key is written by many tasks in parallel.
+    By default an existing dataset at ``path`` is an error, never silently
+    replaced; ``mode="overwrite"`` replaces it, for outputs whose purpose is to
+    be rewritten. ``replace_partitions`` (with ``overwrite``) replaces only the
+    partitions present in ``df``. ``max_records_per_file`` splits a large
+    partition into several files so one hot key is written by many tasks in
+    parallel.
     """
+    if replace_partitions:
+        mode = "overwrite"
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -100,5 +105,5 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
