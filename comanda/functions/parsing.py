@@ -53,16 +53,21 @@ def money(c: Column | str) -> Column:
     return decimal_text(c, 3, MONEY_TYPE)
 
 
+def _exact_decimal(c: Column | str) -> Column:
+    """Trimmed signed-decimal text as decimal(38,20), unrounded; anything else is null."""
+    text = F.trim(_col(c).cast("string"))
+    return F.when(text.rlike(SIGNED_DECIMAL_RE), text.try_cast("decimal(38,20)"))
+
+
 def whole_number(c: Column | str) -> Column:
-    """Decimal text that is a whole number, as a long; fractions and junk are null."""
-    d = decimal_text(c, 6, "decimal(38,6)")
+    """Decimal text that is exactly a whole number, as a long; fractions and junk are null."""
+    d = _exact_decimal(c)
     return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
 def truncated_quantity(c: Column | str) -> Column:
     """A count read from text or JSON, truncated toward zero; unreadable is 0."""
-    d = decimal_text(c, 6, "decimal(38,6)")
-    return F.coalesce(d.try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(_exact_decimal(c).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def order_timestamp(c: Column | str) -> Column:

@@ -106,8 +106,8 @@ def city_active_share(institutions: DataFrame) -> DataFrame:
 PRODUCTS_TYPED_SQL = f"""
 SELECT id, nombre, cafeteria, categoria, {money_sql('precio_unitario')} AS precio_unitario,
        CASE WHEN regexp_full_match(trim(cantidad_disponible), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
-             AND TRY_CAST(trim(cantidad_disponible) AS DECIMAL(38,6)) = floor(TRY_CAST(trim(cantidad_disponible) AS DECIMAL(38,6)))
-            THEN TRY_CAST(TRY_CAST(trim(cantidad_disponible) AS DECIMAL(38,6)) AS BIGINT) END AS cantidad_disponible,
+             AND TRY_CAST(trim(cantidad_disponible) AS DECIMAL(38,20)) = floor(TRY_CAST(trim(cantidad_disponible) AS DECIMAL(38,20)))
+            THEN TRY_CAST(TRY_CAST(trim(cantidad_disponible) AS DECIMAL(38,20)) AS BIGINT) END AS cantidad_disponible,
        descripcion
 FROM productos
 """

@@ -21,9 +21,19 @@ from comanda.functions.parsing import order_timestamp
 from comanda.sources.schemas import ORDERS, ORDER_COLUMNS
 from comanda.sources.sinks import path_overlaps, read_dataset, read_or_empty, write_dataset
 
-# Rows per output file: a hot partition is split into files of at most this many rows.
+# Largest number of rows in one output file.
 MAX_ROWS_PER_FILE = 250_000
 
+
+def rows_per_file(rows: int, parallelism: int, limit: int = MAX_ROWS_PER_FILE) -> int:
+    """A per-file row cap that splits any key holding more than about a quarter of a task's share.
+
+    With ``rows`` to write over ``parallelism`` task slots, files hold at most
+    ``rows / (4 * parallelism)`` rows (and never more than ``limit``), so a vendor
+    or month holding a large share of the export is written as many files.
+    """
+    return max(1, min(limit, -(-rows // (4 * max(parallelism, 1)))))
+
 MONTHLY_EXPORT_SCHEMA = T.StructType(
     ORDERS.fields + [T.StructField("created_date", T.DateType()), T.StructField("mes", T.StringType()),
                      T.StructField("period", T.StringType())]
@@ -57,9 +67,10 @@ def write_by_month(orders: DataFrame, since, path: str, max_rows_per_file: int =
     spark = orders.sparkSession
     rows = monthly_export_rows(orders, since)
     probe = completed(orders).where(F.to_date(order_timestamp("fecha_creacion")) >= F.lit(since).cast("date"))
-    if _any(probe):
-        write_dataset(rows.hint("rebalance", "period"), path, partition_by=["period"],
-                      max_records_per_file=max_rows_per_file)
+    n = probe.count()
+    if n:
+        cap = rows_per_file(n, spark.sparkContext.defaultParallelism, max_rows_per_file)
+        write_dataset(rows.hint("rebalance", "period"), path, partition_by=["period"], max_records_per_file=cap)
     back = read_or_empty(spark, path, MONTHLY_EXPORT_SCHEMA)
     return back.select(*ORDER_COLUMNS, "created_date", "period", "mes")
 
@@ -93,16 +104,21 @@ def vendor_export_rows(orders: DataFrame, start, end) -> DataFrame:
 
 def write_by_vendor(orders: DataFrame, start, end, path: str,
                     max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
-    """Writes one partition per raw vendor id, rebalanced and capped per file. Returns it read back."""
+    """Writes one partition per raw vendor id, rebalanced and capped per file. Returns it read back.
+
+    The cap comes from :func:`rows_per_file`, so the dominant vendor's folder is
+    written by many tasks as many files. Nothing is written when no order passes.
+    """
     spark = orders.sparkSession
     rows = vendor_export_rows(orders, start, end)
     probe_date = F.to_date(order_timestamp("fecha_creacion"))
     probe = completed(orders).where(
         F.col("cafeteria").isNotNull() & probe_date.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     )
-    if _any(probe):
-        write_dataset(rows.hint("rebalance", "cafeteria"), path, partition_by=["cafeteria"],
-                      max_records_per_file=max_rows_per_file)
+    n = probe.count()
+    if n:
+        cap = rows_per_file(n, spark.sparkContext.defaultParallelism, max_rows_per_file)
+        write_dataset(rows.hint("rebalance", "cafeteria"), path, partition_by=["cafeteria"], max_records_per_file=cap)
     back = read_or_empty(spark, path, VENDOR_EXPORT_SCHEMA)
     return back.select(*ORDER_COLUMNS, "label", "created_date")
 

@@ -174,7 +174,7 @@ el AS (
 SELECT id_orden, CAST(pos + 1 AS INT) AS line_no, nombre_cliente,
        COALESCE(json_extract_string(e, '$.producto'), '') AS producto,
        COALESCE(TRY_CAST(trunc(TRY_CAST(CASE WHEN regexp_full_match(trim(json_extract_string(e, '$.cantidad')), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
-                THEN trim(json_extract_string(e, '$.cantidad')) END AS DECIMAL(38,6))) AS BIGINT), 0) AS cantidad_raw,
+                THEN trim(json_extract_string(e, '$.cantidad')) END AS DECIMAL(38,20))) AS BIGINT), 0) AS cantidad_raw,
        COALESCE({money_sql("json_extract_string(e, '$.precioUnitario')")}, 0) AS precio_unitario,
        COALESCE({money_sql("json_extract_string(e, '$.precioTotal')")}, 0) AS precio_total,
        created_date, m AS monto, product_value, vendor_net, cafeteria

@@ -273,8 +273,8 @@ WITH l AS (SELECT lower(trim(regexp_replace(producto, '\\s+', ' ', 'g'))) AS k,
 p AS (SELECT id, nombre, lower(trim(regexp_replace(nombre, '\\s+', ' ', 'g'))) AS k, cafeteria
       FROM productos
       WHERE regexp_full_match(trim(cantidad_disponible), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
-        AND TRY_CAST(trim(cantidad_disponible) AS DECIMAL(38,6)) = floor(TRY_CAST(trim(cantidad_disponible) AS DECIMAL(38,6)))
-        AND TRY_CAST(trim(cantidad_disponible) AS DECIMAL(38,6)) <= 0)
+        AND TRY_CAST(trim(cantidad_disponible) AS DECIMAL(38,20)) = floor(TRY_CAST(trim(cantidad_disponible) AS DECIMAL(38,20)))
+        AND TRY_CAST(trim(cantidad_disponible) AS DECIMAL(38,20)) <= 0)
 SELECT p.id, p.nombre, CAST(COALESCE(SUM(cantidad_raw), 0) AS BIGINT) AS units
 FROM l JOIN p ON l.k = p.k AND l.cafeteria = p.cafeteria GROUP BY 1, 2
 """

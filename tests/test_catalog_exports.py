@@ -104,3 +104,11 @@ def test_column_width_profile(spark, source):
     rows = X.vendor_export_rows(read_table(spark, source, "ordenes"), date(2024, 1, 1), date(2024, 12, 31))
     assert_same_rows(X.column_width_profile(rows), source, X.COLUMN_WIDTH_PROFILE_SQL,
                      {"start": "DATE '2024-01-01'", "end": "DATE '2024-12-31'"})
+
+
+def test_dominant_vendor_is_split_into_files(spark, small_dir, tmp_path):
+    out = tmp_path / "v"
+    jobs.completed_orders_vendor_export(spark, small_dir, output_dir=str(out))
+    hot = [p for p in (out / "cafeteria=7").iterdir() if p.name.endswith(".parquet")]
+    assert len(hot) > 1
+    assert X.rows_per_file(10_000, 8) == 313 and X.rows_per_file(10**12, 1000) == X.MAX_ROWS_PER_FILE
