@@ -3,8 +3,8 @@
 The customer is the document number as typed, trimmed; rows without one are
 left out. Twenty frequent customers recur throughout the data, so nothing here
 gathers one customer's orders into a single task: running totals are computed
-per (customer, hour) block and stitched together through a small table of
-block totals.
+over range partitions of the ordered rows and stitched together through a
+table of carried totals no larger than the partition count.
 """
 
 from __future__ import annotations
@@ -47,42 +47,51 @@ def customer_monthly_activity(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_running_spend(orders: DataFrame) -> DataFrame:
+def customer_running_spend(orders: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each completed order with the customer's running order count and gross up to it.
 
-    Orders run by creation time, then id (then amount, for copies of one id). Work is split into (customer, hour)
-    blocks: a window numbers orders inside each block, a small per-customer
-    window over block totals gives each block's starting offset, and a join on the
-    block key adds the two. A customer holding a third of all orders is spread
-    over as many tasks as it has active hours.
+    Orders run by creation time, then id (then amount, for copies of one id).
+    The rows are range-partitioned on that full order, so one customer's orders
+    may span many partitions and a customer holding a third of all orders is
+    split as evenly as everyone else. Inside a partition a window numbers each
+    customer's rows; a customer continuing from earlier partitions adds the
+    counts and sums of its rows there. Such continuing (customer, partition)
+    pairs exist only where a customer straddles a partition boundary, at most
+    one per partition, so that offset table is bounded by the partition count
+    and is broadcast. The numbering and the offsets must see the same
+    partitions: both read the one range shuffle (Spark reuses an exchange that
+    appears twice in a plan), and where exchange reuse is turned off the
+    partitioned rows are stored once in shared storage instead.
     """
     rows = customer_orders(orders).where(F.col("created_at").isNotNull()).select(
         "documento_cliente", "id_orden", "created_at",
         F.coalesce(F.col("monto_value"), F.lit(0)).cast(SUM_TYPE).alias("m"),
-        F.date_trunc("hour", "created_at").alias("_block"),
     )
-    inside = Window.partitionBy("documento_cliente", "_block").orderBy(
-        "created_at", "id_orden", F.asc_nulls_first("m")
-    ).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = rows.withColumns({"_n": F.count(F.lit(1)).over(inside), "_g": F.sum("m").over(inside)})
-    blocks = rows.groupBy("documento_cliente", "_block").agg(
+    key = ["documento_cliente", "created_at", "id_orden", "m"]
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(n, *key).withColumn("_part", F.spark_partition_id())
+    if rows.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        ranged = materialize(ranged, "running-spend")
+    inside = Window.partitionBy("documento_cliente", "_part").orderBy(
+        "created_at", "id_orden", "m"
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumns({"_n": F.count(F.lit(1)).over(inside), "_g": F.sum("m").over(inside)})
+    blocks = ranged.groupBy("documento_cliente", "_part").agg(
         F.count(F.lit(1)).alias("_bn"), F.sum("m").alias("_bg")
     )
-    before = Window.partitionBy("documento_cliente").orderBy("_block").rowsBetween(
+    before = Window.partitionBy("documento_cliente").orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = blocks.select(
-        "documento_cliente", "_block",
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
-        F.coalesce(F.sum("_bg").over(before), F.lit(0)).alias("_og"),
-    )
-    joined = local.join(offsets, ["documento_cliente", "_block"])
+    carried = blocks.select(
+        "documento_cliente", "_part",
+        F.sum("_bn").over(before).alias("_on"),
+        F.sum("_bg").over(before).alias("_og"),
+    ).where(F.col("_on").isNotNull())
+    joined = local.join(F.broadcast(carried), ["documento_cliente", "_part"], "left")
     return joined.select(
         "documento_cliente", "id_orden", "created_at",
-        (F.col("_on") + F.col("_n")).cast("bigint").alias("order_number"),
-        (F.col("_og") + F.col("_g")).cast(SUM_TYPE).alias("running_gross"),
+        (F.coalesce("_on", F.lit(0)) + F.col("_n")).cast("bigint").alias("order_number"),
+        (F.coalesce("_og", F.lit(0)) + F.col("_g")).cast(SUM_TYPE).alias("running_gross"),
     )
 
 

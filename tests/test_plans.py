@@ -51,18 +51,39 @@ def test_top_k_is_bounded(orders):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_running_spend_with_one_dominant_customer(spark):
-    # Made-up orders: one customer places a third of them, spread over many hours and days.
+@pytest.mark.parametrize("partitions", [None, 1, 7])
+def test_running_spend_with_one_dominant_customer(spark, partitions):
+    # Made-up orders: one customer places a third of them, spread over many hours and days,
+    # with some orders sharing a creation time and some without a readable amount.
     rows = []
     start = datetime(2024, 3, 1, 8, 0)
     for i in range(600):
         doc = "HOT" if i % 3 == 0 else f"c{i % 17}"
-        ts = start + timedelta(minutes=37 * i)
+        ts = start + timedelta(minutes=37 * (i - i % 5))
+        amount = "n/a" if i % 11 == 0 else str(1000 + i)
         rows.append(tuple({"id_orden": f"o{i:04d}", "documento_cliente": doc, "fecha_creacion": ts.isoformat(),
-                           "monto": str(1000 + i), "orden_completada": "Completada"}.get(f.name) for f in ORDERS.fields))
+                           "monto": amount, "orden_completada": "Completada"}.get(f.name) for f in ORDERS.fields))
     orders = spark.createDataFrame(rows, ORDERS)
-    got = {r["id_orden"]: (r["order_number"], r["running_gross"]) for r in CU.customer_running_spend(orders).collect()}
+    got = {r["id_orden"]: (r["order_number"], r["running_gross"])
+           for r in CU.customer_running_spend(orders, partitions).collect()}
     w = Window.partitionBy("documento_cliente").orderBy("created_at", "id_orden")
     brute = CU.customer_orders(orders).select(
-        "id_orden", F.row_number().over(w).alias("n"), F.sum("monto_value").over(w).alias("g")).collect()
+        "id_orden", F.row_number().over(w).alias("n"),
+        F.sum(F.coalesce("monto_value", F.lit(0))).over(w).alias("g")).collect()
+    assert len(got) == 600
     assert got == {r["id_orden"]: (r["n"], r["g"]) for r in brute}
+
+
+def test_running_spend_without_exchange_reuse(spark):
+    # Made-up orders for two customers; with exchange reuse off the partitioned rows are stored first.
+    rows = [tuple({"id_orden": f"r{i}", "documento_cliente": "A" if i % 2 else "B",
+                   "fecha_creacion": f"2024-05-0{1 + i % 9}T10:00:00", "monto": str(i),
+                   "orden_completada": "completada"}.get(f.name) for f in ORDERS.fields) for i in range(40)]
+    orders = spark.createDataFrame(rows, ORDERS)
+    expected = sorted(tuple(r) for r in CU.customer_running_spend(orders, 5).collect())
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = sorted(tuple(r) for r in CU.customer_running_spend(orders, 5).collect())
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert got == expected and len(got) == 40
