@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from comanda.functions.duckdb_sql import COMPLETED_ORDERS_TYPED_SQL, COMPLETED_SQL, order_timestamp_sql
 from comanda.functions.parsing import SUM_TYPE, period, phone_key
 from comanda.operators.orders import completed_distinct, distinct_orders, with_amounts, with_times
+from comanda.operators.ranks import range_partitioned
 from comanda.sources.sinks import materialize
 
 
@@ -68,10 +69,7 @@ def customer_running_spend(orders: DataFrame, partitions: int | None = None) ->
         F.coalesce(F.col("monto_value"), F.lit(0)).cast(SUM_TYPE).alias("m"),
     )
     key = ["documento_cliente", "created_at", "id_orden", "m"]
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n, *key).withColumn("_part", F.spark_partition_id())
-    if rows.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        ranged = materialize(ranged, "running-spend")
+    ranged = range_partitioned(rows, key, partitions)
     inside = Window.partitionBy("documento_cliente", "_part").orderBy(
         "created_at", "id_orden", "m"
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -16,6 +16,7 @@ from comanda.functions.duckdb_sql import (
 from comanda.functions.items import item_texts
 from comanda.functions.parsing import SUM_TYPE, is_cancelled, is_completed, money, name_key, period
 from comanda.operators.lookups import sized_for_broadcast
+from comanda.operators.ranks import exact_median
 from comanda.operators.orders import (
     completed_distinct, distinct_orders, in_month, with_amounts, with_fees, with_times, with_vendor,
 )
@@ -62,25 +63,29 @@ def cancellation_rate_by_vendor(orders: DataFrame) -> DataFrame:
     return out.withColumn("cancel_rate", (F.col("cancelled") / F.col("placed")).cast("double"))
 
 
-def fulfilment_time_by_vendor(orders: DataFrame) -> DataFrame:
+def fulfilment_time_by_vendor(orders: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per vendor: minutes from creation to completion, mean, exact median and maximum.
 
     Orders missing either time or finishing before they start are counted in
-    ``skipped``. The median is Spark's exact percentile, whose per-task state is
-    one counter per distinct duration.
+    ``skipped``. Counts, mean and maximum combine map-side; the median is ranked
+    over range partitions (:func:`exact_median`), so a vendor holding a third of
+    all orders never has its durations gathered in one task.
     """
     rows = with_vendor(with_times(completed_distinct(orders)))
     minutes = F.expr("timestampdiff(MICROSECOND, created_at, completed_at)") / F.lit(60_000_000.0)
     rows = rows.withColumn("minutes", minutes.cast("double"))
     ok = F.col("minutes").isNotNull() & (F.col("minutes") >= 0)
     kept = F.when(ok, F.col("minutes"))
-    return rows.groupBy("vendor").agg(
+    stats = rows.groupBy("vendor").agg(
         F.count_if(ok).alias("orders"),
         F.count_if(~ok | F.col("minutes").isNull()).alias("skipped"),
         F.avg(kept).alias("mean_minutes"),
-        F.median(kept).cast("double").alias("median_minutes"),
         F.max(kept).alias("max_minutes"),
     )
+    medians = exact_median(rows.withColumn("minutes", kept), "vendor", "minutes", "median_minutes", partitions)
+    return stats.join(medians, "vendor", "left").select(
+        "vendor", "orders", "skipped", "mean_minutes", "median_minutes", "max_minutes"
+    )
 
 
 def vendor_month_over_month(history: DataFrame) -> DataFrame:
