@@ -102,9 +102,10 @@ def approx_top_products(orders: DataFrame, k: int = 20, counters: int = HEAVY_HI
     partial = lines.mapInPandas(_summaries(counters), "producto string, weight bigint")
     merged = partial.groupBy("producto").agg(F.sum("weight").alias("weight"))
     top = merged.orderBy(F.desc("weight"), "producto").limit(counters + 1)
-    cut_row = top.agg(F.count(F.lit(1)).alias("n"), F.min("weight").alias("w")).first()
-    cut = int(cut_row["w"]) if cut_row["n"] and cut_row["n"] > counters else 0
-    reduced = top.withColumn("units_estimate", (F.col("weight") - F.lit(cut)).cast("bigint")).where(
+    # The final reduction runs inside the plan over at most ``counters + 1`` rows.
+    everything = Window.partitionBy()
+    cut = F.when(F.count(F.lit(1)).over(everything) > counters, F.min("weight").over(everything)).otherwise(0)
+    reduced = top.withColumn("units_estimate", (F.col("weight") - cut).cast("bigint")).where(
         F.col("units_estimate") > 0
     )
     best = reduced.orderBy(F.desc("units_estimate"), "producto").limit(k)

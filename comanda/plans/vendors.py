@@ -23,6 +23,7 @@ from comanda.operators.orders import (
 from comanda.plans.catalog import products_typed
 from comanda.plans.orders import ORDER_ITEMS_SQL, order_lines
 from comanda.plans.settlement import VENDOR_SETTLEMENT_HISTORY_SQL
+from comanda.sources.sinks import materialize
 
 
 def _sum0(c: str) -> F.Column:
@@ -195,14 +196,16 @@ def unmatched_item_names(orders: DataFrame, products: DataFrame) -> DataFrame:
 def product_pairs(orders: DataFrame, min_orders: int = 2) -> DataFrame:
     """Pairs of products bought together in completed orders, with orders holding both and support.
 
+    The (order, product) lines are stored once in shared storage, so counting the
+    orders with lines and pairing read them without parsing the item lists twice.
     Products below ``min_orders`` are dropped first (a pair is never more frequent
     than either of its products). Each order's remaining products form a sorted,
     de-duplicated array, bounded by the order's own size, whose pairs are generated
     in place; pair counts then combine map-side before the shuffle.
     """
-    lines = order_lines(orders)
+    lines = materialize(order_lines(orders).select("id_orden", "producto"), "order-products")
     with_lines = lines.select("id_orden").distinct().count()
-    basket = lines.where(F.col("producto") != "").select("id_orden", "producto").distinct()
+    basket = lines.where(F.col("producto") != "").distinct()
     frequent = basket.groupBy("producto").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
     kept = basket.join(frequent.select("producto"), "producto")
     sets = kept.groupBy("id_orden").agg(F.array_sort(F.collect_list("producto")).alias("items"))
