@@ -62,10 +62,11 @@ def snapshot_ingest_validate(spark: SparkSession, source_dir: str, quarantine_pa
         df = read_table(spark, source_dir, name)
         df.createOrReplaceTempView(name)
         if name == "ordenes":
-            marked = df.withColumn("_bad", bad_order_rows(df))
-            write_dataset(marked.where("_bad").drop("_bad"), quarantine_path)
-            row = marked.agg(F.count(F.lit(1)).alias("n"), F.count_if("_bad").alias("q")).first()
-            counts.append((name, int(row["n"]), int(row["q"])))
+            # The rows are tested once, while writing; both counts then come from
+            # Parquet metadata (a count reads no column data).
+            write_dataset(df.where(bad_order_rows(df)), quarantine_path)
+            quarantined = spark.read.schema(df.schema).parquet(quarantine_path).count()
+            counts.append((name, df.count(), quarantined))
         else:
             counts.append((name, df.count(), 0))
     rows = [(t, n, n - q, q) for t, n, q in counts]
