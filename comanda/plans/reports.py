@@ -17,7 +17,7 @@ from comanda.functions.parsing import SUM_TYPE, day_label, pickup_time, takeaway
 from comanda.operators.orders import (
     completed, completed_distinct, distinct_orders, in_month, in_previous_month, with_amounts, with_times,
 )
-from comanda.plans.orders import ORDER_LINES_SQL
+from comanda.plans.orders import ORDER_LINES_SQL, ORDER_TIMESTAMPS_SQL
 from comanda.sources.sinks import materialize
 
 
@@ -264,3 +264,10 @@ TOP_INSTITUTIONS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY gross DESC, institucion) AS INT) AS rank, *
 FROM ({INSTITUTION_REVENUE_SQL}) ORDER BY gross DESC, institucion LIMIT 10
 """
+
+NEWEST_FIRST_RANKING_SQL = f"""
+SELECT row_number() OVER (ORDER BY created_at DESC NULLS LAST, pickup_time DESC NULLS LAST,
+                                   id_orden ASC NULLS LAST) AS position,
+       id_orden, created_at, pickup_time
+FROM ({ORDER_TIMESTAMPS_SQL})
+"""

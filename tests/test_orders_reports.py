@@ -88,6 +88,10 @@ def test_top_k(orders, source):
     assert_same_rows(R.top_k(R.institution_revenue(orders), "gross", "institucion"), source, R.TOP_INSTITUTIONS_SQL)
 
 
+def test_newest_first_ranking_matches_sql(orders, source):
+    assert_same_rows(R.newest_first_ranking(orders), source, R.NEWEST_FIRST_RANKING_SQL)
+
+
 def test_newest_first_positions(orders):
     rows = R.newest_first_ranking(orders).collect()
     assert [r["position"] for r in rows] == list(range(1, orders.count() + 1))
