@@ -210,3 +210,17 @@ u AS (
 SELECT grp AS cafeteria, column_name, CAST(greatest(length(column_name), max(length(v))) + 2 AS INT) AS width
 FROM u GROUP BY 1, 2
 """
+
+# The by-vendor export without rows before ``:cutoff`` (undated rows kept), each row labelled
+# with its vendor's latest name, looked up by the key read as an integer.
+VENDOR_EXPORT_REWRITE_RELABEL_SQL = f"""
+WITH e AS ({COMPLETED_ORDERS_VENDOR_EXPORT_SQL}),
+names AS (
+  SELECT TRY_CAST(id AS BIGINT) AS k, arg_max(nombre, (ts, fecha_registro, nombre)) AS nombre
+  FROM (SELECT *, {order_timestamp_sql('fecha_registro')} AS ts FROM cafeterias)
+  WHERE TRY_CAST(id AS BIGINT) IS NOT NULL GROUP BY 1
+)
+SELECT COALESCE(names.nombre, e.cafeteria) AS partition_name, e.cafeteria, e.id_orden, e.created_date
+FROM e LEFT JOIN names ON TRY_CAST(e.cafeteria AS BIGINT) = names.k
+WHERE e.created_date IS NULL OR e.created_date >= :cutoff
+"""

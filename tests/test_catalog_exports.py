@@ -93,6 +93,8 @@ def test_vendor_export_keys_and_rewrite(spark, source, tmp_path):
                                              output_dir=str(tmp_path / "named"))
     exp = got.where(F.col("created_date").isNull() | (F.col("created_date") >= date(2024, 7, 1)))
     assert out.count() == exp.count()
+    assert_same_rows(out, source, X.VENDOR_EXPORT_REWRITE_RELABEL_SQL,
+                     {"start": "DATE '2024-01-01'", "end": "DATE '2024-12-31'", "cutoff": "DATE '2024-07-01'"})
     names = {r["cafeteria"]: r["partition_name"] for r in out.select("cafeteria", "partition_name").distinct().collect()}
     assert names.get("7") == "Trigo Express - Montebello"
     assert names.get("3") == "RINCÓN CRIOLLO - EL ROBLE"
