@@ -51,3 +51,35 @@ def sized_for_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     The count runs one small job over the (already reduced) dimension.
     """
     return F.broadcast(dim) if dim.count() <= max_rows else dim
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:
+    """The values of ``key`` held by more than ``share`` of ``df``'s rows.
+
+    There can be at most ``1 / share`` of them (a thousand by default), which is
+    the bound that lets :func:`join_hot_split` broadcast their rows.
+    """
+    total = df.count()
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(
+        F.col("_rows") > F.lit(total * share)
+    ).select(key)
+
+
+def join_hot_split(large: DataFrame, per_key: DataFrame, key: str, hot: DataFrame,
+                   how: str = "inner") -> DataFrame:
+    """Joins ``large`` to ``per_key`` (one row per key) without sending a hot key to one task.
+
+    Rows of ``large`` whose key is in ``hot`` (from :func:`hot_keys`, so a bounded
+    set) join a broadcast of the matching ``per_key`` rows, at most one per hot
+    key, where they lie; only the other rows shuffle on ``key``. With no hot key
+    it is the plain join. ``hot`` is read once per call, so pass it stored
+    (it is at most ``1 / share`` rows).
+    """
+    if hot.isEmpty():
+        return large.join(per_key, key, how)
+    flags = F.broadcast(hot.select(key).withColumn("_hot", F.lit(True)))
+    marked = large.join(flags, key, "left")
+    hot_rows = marked.where(F.col("_hot")).drop("_hot")
+    cold_rows = marked.where(F.col("_hot").isNull()).drop("_hot")
+    hot_side = F.broadcast(per_key.join(flags, key, "left_semi"))
+    return hot_rows.join(hot_side, key, how).unionByName(cold_rows.join(per_key, key, how))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from comanda.functions.duckdb_sql import COMPLETED_ORDERS_TYPED_SQL, COMPLETED_SQL, order_timestamp_sql
 from comanda.functions.parsing import SUM_TYPE, period, phone_key
 from comanda.operators.orders import completed_distinct, distinct_orders, with_amounts, with_times
+from comanda.operators.lookups import hot_keys, join_hot_split
 from comanda.operators.ranks import range_partitioned
 from comanda.sources.sinks import materialize
 
@@ -164,17 +165,22 @@ def customer_identity_resolution(orders: DataFrame, app_users: DataFrame) -> Dat
     propagation: each round, every phone takes the least label of its documents
     and every document the least label of its phones. Both steps are combinable
     aggregates, so a phone shared by thousands of documents is reduced in each task
-    before the shuffle. Labels are stored in shared storage every round; the loop
+    before the shuffle; handing a busy phone's label back to its documents, and a
+    large person's size to its documents, joins those few hot keys by broadcast
+    (:func:`join_hot_split`) so they never gather in one task. Labels are stored in shared storage every round; the loop
     ends when a round changes nothing (labels only ever decrease, so it always ends,
     after at most as many rounds as the widest component's diameter). ``person`` is the least document of the
     component and ``size`` its number of documents.
     """
     nodes, edges = _documents_and_phones(orders, app_users)
     edges = materialize(edges, "identity-edges")
+    busy_phones = materialize(hot_keys(edges, "phone"), "identity-busy-phones")
     labels = materialize(nodes.select("doc", F.col("doc").alias("label")), "identity-labels")
     while True:
         phone_label = edges.join(labels, "doc").groupBy("phone").agg(F.min("label").alias("plabel"))
-        offered = edges.join(phone_label, "phone").groupBy("doc").agg(F.min("plabel").alias("offer"))
+        offered = join_hot_split(edges, phone_label, "phone", busy_phones).groupBy("doc").agg(
+            F.min("plabel").alias("offer")
+        )
         updated = labels.join(offered, "doc", "left").select(
             "doc", F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.col("offer") < F.col("label")).alias("_changed"),
@@ -185,7 +191,8 @@ def customer_identity_resolution(orders: DataFrame, app_users: DataFrame) -> Dat
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
+    big = materialize(hot_keys(labels, "label"), "identity-large-persons")
+    return join_hot_split(labels, sizes, "label", big).select(
         F.col("doc").alias("documento"), F.col("label").alias("person"), "size"
     )
 

@@ -122,3 +122,20 @@ def test_identity_resolution_on_built_chain(spark):
     users = spark.createDataFrame([("y", "12")], "documento string, celular string")
     got = {r["documento"]: (r["person"], r["size"]) for r in CU.customer_identity_resolution(orders, users).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "z": ("z", 1), "y": ("y", 1)}
+
+
+def test_identity_resolution_with_one_busy_phone(spark):
+    # Made-up customers: a third of all documents share one phone, the rest pair up
+    # through their own phones, and one pair links to the busy phone's group.
+    pairs = []
+    for i in range(300):
+        doc = f"d{i:03d}"
+        phone = "3000000000" if i % 3 == 0 else f"31{i // 2:08d}"
+        pairs.append((doc, phone))
+    pairs.append(("d001", "3000000000"))
+    orders = spark.createDataFrame(pairs, "documento_cliente string, celular_cliente string")
+    users = spark.createDataFrame([("u1", None)], "documento string, celular string")
+    got = {r["documento"]: (r["person"], r["size"]) for r in CU.customer_identity_resolution(orders, users).collect()}
+    want = _components(pairs + [("u1", None)])
+    assert got == want
+    assert got["d000"][1] > 100

@@ -87,3 +87,16 @@ def test_running_spend_without_exchange_reuse(spark):
     finally:
         spark.conf.set("spark.sql.exchange.reuse", "true")
     assert got == expected and len(got) == 40
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_split_join_equals_plain_join(spark, how):
+    from comanda.operators.lookups import hot_keys, join_hot_split
+    # Made-up rows: key "hot" holds a third of them; some keys have no match.
+    large = spark.createDataFrame([("hot" if i % 3 == 0 else f"k{i % 50}", i) for i in range(3000)], "k string, v int")
+    per_key = spark.createDataFrame([(f"k{i}", i * 10) for i in range(0, 50, 2)] + [("hot", -1)], "k string, w int")
+    hot = hot_keys(large, "k", share=0.05)
+    assert [r["k"] for r in hot.collect()] == ["hot"]
+    got = sorted(tuple(r) for r in join_hot_split(large, per_key, "k", hot, how).select("k", "v", "w").collect())
+    want = sorted(tuple(r) for r in large.join(per_key, "k", how).select("k", "v", "w").collect())
+    assert got == want
