@@ -99,14 +99,15 @@ def daily_completed_series(orders: DataFrame) -> DataFrame:
     """Per vendor, completed orders on every day from its first order to the last day in the data.
 
     Days without orders are present with 0: each vendor's calendar is generated
-    from its own date range, at most one row per day. The last day is one number
-    brought to the driver.
+    from its own date range, at most one row per day. The (vendor, day) counts are
+    stored once in shared storage, so the orders are read and de-duplicated once;
+    the last day is one number brought to the driver.
     """
     rows = with_times(distinct_orders(orders.where(is_completed("orden_completada"))))
     rows = rows.where(F.col("created_date").isNotNull() & F.col("cafeteria").isNotNull())
-    counts = rows.groupBy(F.col("cafeteria").alias("vendor"), F.col("created_date").alias("day")).agg(
+    counts = materialize(rows.groupBy(F.col("cafeteria").alias("vendor"), F.col("created_date").alias("day")).agg(
         F.count(F.lit(1)).alias("orders")
-    )
+    ), "daily-counts")
     last = counts.agg(F.max("day")).first()[0]
     spans = counts.groupBy("vendor").agg(F.min("day").alias("first"))
     calendar = spans.select("vendor", F.explode(F.sequence("first", F.lit(last))).alias("day"))
