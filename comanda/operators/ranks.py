@@ -36,9 +36,9 @@ def exact_median(df: DataFrame, key: str, value: str, name: str = "median",
                  partitions: int | None = None) -> DataFrame:
     """Per non-null ``key``: the exact median of the non-null ``value`` (a double).
 
-    With an even count it is the mean of the two middle values. Only the one or
-    two partitions holding a group's middle ranks are read a second time, and
-    only their rows are numbered.
+    With an even count it is the mean of the two middle values. The second read
+    of the range shuffle keeps only the rows of the one or two partitions that
+    hold a group's middle ranks, and only those rows are numbered.
     """
     rows = df.select(key, F.col(value).cast("double").alias("_v"))
     # Nulls are dropped after the partition number is assigned: a filter does not
