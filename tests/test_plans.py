@@ -100,3 +100,13 @@ def test_hot_split_join_equals_plain_join(spark, how):
     got = sorted(tuple(r) for r in join_hot_split(large, per_key, "k", hot, how).select("k", "v", "w").collect())
     want = sorted(tuple(r) for r in large.join(per_key, "k", how).select("k", "v", "w").collect())
     assert got == want
+
+
+@pytest.mark.parametrize("build", [
+    lambda o: CU.customer_running_spend(o),
+    lambda o: V.fulfilment_time_by_vendor(o),
+])
+def test_hot_groups_are_range_partitioned(orders, build):
+    plan = _plan(build(orders)).lower()
+    assert "rangepartitioning" in plan
+    assert "percentile(" not in plan and "median(" not in plan
