@@ -95,7 +95,12 @@ def normalize_orders(orders: DataFrame, rates: FeeRates = DEFAULT_RATES) -> Data
     typed parse of the whole list, null when an element is not a record; the
     line-item table reads such lists element by element.
     """
-    typed = with_fees(with_times(orders.dropDuplicates()), rates)
+    # Sort on the three keys first and derive the wide report columns afterwards:
+    # the sort's sampling pass then evaluates only the keys, and the fee split and
+    # JSON work run once per row, after the shuffle. A projection keeps row order.
+    keyed = with_times(orders.dropDuplicates()).withColumn("_pickup", pickup_time("hora_recogida"))
+    ordered = keyed.orderBy(F.desc_nulls_last("created_at"), F.desc_nulls_last("_pickup"), "id_orden")
+    typed = with_fees(ordered, rates)
     parsed = item_texts("productos_json")
     items = F.from_json(
         F.when(F.ltrim("productos_json").startswith("{"), F.concat(F.lit("["), "productos_json", F.lit("]")))
@@ -108,16 +113,15 @@ def normalize_orders(orders: DataFrame, rates: FeeRates = DEFAULT_RATES) -> Data
         F.date_format("created_at", "HH:mm:ss").alias("hora_creacion"),
         day_label(F.to_date("completed_at")).alias("fecha_terminacion_str"),
         F.date_format("completed_at", "HH:mm:ss").alias("hora_terminacion"),
-        pickup_time("hora_recogida").alias("hora_recogida_str"),
+        F.col("_pickup").alias("hora_recogida_str"),
         F.col("monto_value").alias("monto"), F.col("tasa_value").alias("tasa"),
         *FEE_COLUMNS,
         "cafeteria", "cafeteria_id", "orden_completada",
         F.coalesce(F.to_json(parsed), F.col("productos_json")).alias("productos_json"),
         "para_llevar", "institucion", "celular_cliente", "comprobante_pago",
-        "created_at", "created_date", pickup_time("hora_recogida").alias("_pickup"),
-        items.alias("items"),
+        "created_at", "created_date", items.alias("items"),
     )
-    return out.orderBy(F.desc_nulls_last("created_at"), F.desc_nulls_last("_pickup"), "id_orden").drop("_pickup")
+    return out
 
 
 ORDER_FEES_SQL = f"""

@@ -58,6 +58,17 @@ def test_normalize_orders_has_report_columns(orders):
     assert got.count() == orders.dropDuplicates().count()
 
 
+def test_normalize_orders_newest_first(orders):
+    rows = O.normalize_orders(orders).select("created_at", "hora_recogida_str", "id_orden").collect()
+
+    def key(r):
+        return (r["created_at"] is None, -(r["created_at"].timestamp()) if r["created_at"] else 0,
+                r["hora_recogida_str"] is None, tuple(-ord(ch) for ch in (r["hora_recogida_str"] or "")),
+                r["id_orden"] is None, r["id_orden"] or "")
+    assert len(rows) > 0
+    assert [key(r) for r in rows] == sorted(key(r) for r in rows)
+
+
 @pytest.mark.parametrize("name", [
     "daily_orders", "status_counts", "customer_totals", "status_by_receipt", "institution_revenue",
     "takeaway_split",
