@@ -10,14 +10,18 @@ counts live in a table of one row per (group, partition) pair, at most
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.sources.sinks import materialize
 
 
-def range_partitioned(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
-    """``df`` range-partitioned on ``keys`` with the partition number in ``_part``.
+def range_partitioned(df: DataFrame, keys: list[str | Column], partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on ``keys`` (names or sort orders) with the partition number in ``_part``.
+
+    The partition count is fixed (default: the session's shuffle partitions), so
+    adaptive execution never coalesces these partitions and every read of them
+    numbers them alike.
 
     Callers that read the result twice see the same partitions: both reads use
     the one range shuffle (Spark reuses an exchange that appears twice in a

@@ -160,22 +160,32 @@ def newest_first_ranking(orders: DataFrame) -> DataFrame:
     return with_global_position(rows, order)
 
 
-def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def with_global_position(df: DataFrame, order: list[Column], name: str = "position",
+                         partitions: int | None = None) -> DataFrame:
     """Sorts ``df`` and adds a consecutive 1-based ``name`` column, without one-task windows.
 
-    The sorted rows are checkpointed to the shared checkpoint folder so that the
-    counting pass and the numbering pass see the same partitions.
+    The rows are range-partitioned on the sort keys (a fixed partition count, so
+    adaptive execution keeps the partitions as they are) and sorted inside each
+    partition; a row's position is its place in its partition plus the rows of
+    all earlier partitions, from a table of one count per partition (broadcast,
+    bounded by the partition count). Counting and numbering read the same range
+    shuffle (Spark reuses an exchange that appears twice in a plan); where
+    exchange reuse is turned off, the numbered rows are stored once in shared
+    storage and both read that copy.
     """
-    sorted_df = df.sort(*order).withColumn("_part", F.spark_partition_id()).withColumn(
-        "_mono", F.monotonically_increasing_id()
-    )
-    sorted_df = materialize(sorted_df, "sorted")
-    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    inside = ranged.sortWithinPartitions(*order).withColumn("_mono", F.monotonically_increasing_id())
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        inside = materialize(inside, "sorted")
+        ranged = inside
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset")
     )
     first_in_part = F.shiftleft(F.col("_part").cast("bigint"), 33)
-    numbered = sorted_df.join(F.broadcast(offsets), "_part").withColumn(
+    numbered = inside.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_offset") + F.col("_mono") - first_in_part + 1).cast("bigint")
     )
     return numbered.select(name, *df.columns).orderBy(name)

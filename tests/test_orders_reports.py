@@ -110,3 +110,13 @@ def test_newest_first_positions(orders):
         return (r["created_at"] is None, -(r["created_at"].timestamp()) if r["created_at"] else 0,
                 r["pickup_time"] is None, tuple(-ord(ch) for ch in (r["pickup_time"] or "")), r["id_orden"])
     assert [key(r) for r in rows] == sorted(key(r) for r in rows)
+
+
+def test_newest_first_positions_without_exchange_reuse(spark, orders):
+    expected = sorted(tuple(r) for r in R.newest_first_ranking(orders).collect())
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = sorted(tuple(r) for r in R.newest_first_ranking(orders).collect())
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert got == expected
