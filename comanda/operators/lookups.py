@@ -10,11 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from comanda.functions.parsing import order_timestamp
 
-# Largest dimension (in rows) that a lookup ships to every task instead of shuffling.
+# Largest dimension that a lookup ships to every task instead of shuffling: rows, and bytes of
+# its values (text and binary by their length, other values by their fixed width).
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# Stored width in bytes of fixed-size values.
+_FIXED_WIDTH = {
+    T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8,
+    T.FloatType: 4, T.DoubleType: 8, T.DecimalType: 16, T.DateType: 4, T.TimestampType: 8,
+    T.TimestampNTZType: 8,
+}
 
 
 def latest_per_key(dim: DataFrame, key: Column, value_cols: list[str],
@@ -45,12 +55,28 @@ def latest_vendor_names(vendors: DataFrame, key: Column | None = None) -> DataFr
     return latest_per_key(vendors, key, ["nombre"], order)
 
 
-def sized_for_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+def _value_bytes(field: T.StructField) -> Column:
+    c = F.col(f"`{field.name}`")
+    t = field.dataType
+    if isinstance(t, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(c), F.lit(0))
+    width = _FIXED_WIDTH.get(type(t))
+    if width is not None:
+        return F.lit(width)
+    return F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0))
+
+
+def sized_for_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                        max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``dim`` marked for broadcast when it has at most ``max_rows`` rows whose values take at
+    most ``max_bytes``, else unchanged (the join then shuffles).
 
-    The count runs one small job over the (already reduced) dimension.
+    Rows and bytes are measured exactly, in one small job over the (already
+    reduced) dimension.
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    row_bytes = sum((_value_bytes(f) for f in dim.schema.fields), F.lit(0))
+    size = dim.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")).first()
+    return F.broadcast(dim) if size["rows"] <= max_rows and size["bytes"] <= max_bytes else dim
 
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:

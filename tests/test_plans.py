@@ -110,3 +110,13 @@ def test_hot_groups_are_range_partitioned(orders, build):
     plan = _plan(build(orders)).lower()
     assert "rangepartitioning" in plan
     assert "percentile(" not in plan and "median(" not in plan
+
+
+def test_broadcast_needs_both_row_and_byte_bounds(spark):
+    from comanda.operators.lookups import sized_for_broadcast
+    # Made-up dimension: 100 rows, each with a 1,000-character name and a number.
+    dim = spark.createDataFrame([(i, "x" * 1000) for i in range(100)], "id int, nombre string")
+    assert sized_for_broadcast(dim) is not dim
+    assert sized_for_broadcast(dim, max_bytes=100 * 1004) is not dim
+    assert sized_for_broadcast(dim, max_bytes=100 * 1004 - 1) is dim
+    assert sized_for_broadcast(dim, max_rows=99) is dim
