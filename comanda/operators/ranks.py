@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from comanda.sources.sinks import materialize
 
 
+def shuffle_partitions(spark) -> int:
+    """The session's shuffle partition count; its default parallelism when that is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(value) if str(value).isdigit() else spark.sparkContext.defaultParallelism
+
+
 def range_partitioned(df: DataFrame, keys: list[str | Column], partitions: int | None = None) -> DataFrame:
     """``df`` range-partitioned on ``keys`` (names or sort orders) with the partition number in ``_part``.
 
@@ -29,7 +35,7 @@ def range_partitioned(df: DataFrame, keys: list[str | Column], partitions: int |
     shared storage instead.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(spark)
     ranged = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
     if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
         ranged = materialize(ranged, "ranged")

@@ -18,6 +18,7 @@ from comanda.operators.orders import (
     completed, completed_distinct, distinct_orders, in_month, in_previous_month, with_amounts, with_times,
 )
 from comanda.plans.orders import ORDER_LINES_SQL, ORDER_TIMESTAMPS_SQL
+from comanda.operators.ranks import shuffle_partitions
 from comanda.sources.sinks import materialize
 
 
@@ -174,7 +175,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     storage and both read that copy.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(spark)
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     inside = ranged.sortWithinPartitions(*order).withColumn("_mono", F.monotonically_increasing_id())
     if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
