@@ -142,13 +142,14 @@ def train(labelled: DataFrame, pieces: list[bytes], text: str = "text", lang: st
     """Fits a model on about ``documents`` documents per language, by expectation maximisation.
 
     Rows with a null text or language teach nothing. The documents are picked by a
-    hash of their text and used whole. At least one labelled row is needed.
+    hash of their text and used whole. Without any labelled text the model knows no
+    language and calls every text ``und``.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # a row per language
     if not sizes:
-        raise ValueError("no labelled text to learn from")
+        return PieceModel(pieces, [])
     languages = sorted(sizes)
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, int(1e6 * min(1, documents / sizes[k])))])
     picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
@@ -202,14 +203,16 @@ def identify(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFram
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNKNOWN], object)
+        known = len(names) > 1
         for block in blocks(batches, text):
             words, ids, first = _spaced_words(block)
             per_word = shared.value.word_scores(words)[ids]
             total = np.concatenate([np.zeros((1, per_word.shape[1])), np.cumsum(per_word, axis=0)])
             total = total[first[1:]] - total[first[:-1]]
+            total = total if known else np.zeros((len(block), 1))
             best = total.argmax(axis=1)
             score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-            lettered = block.rows.column("_lettered").to_numpy(zero_copy_only=False)
+            lettered = block.rows.column("_lettered").to_numpy(zero_copy_only=False) & known
             best[~lettered], score[~lettered] = len(names) - 1, 0
             kept = [block.rows.column(k) for k in columns]
             yield pa.RecordBatch.from_arrays(

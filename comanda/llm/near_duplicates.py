@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm.text_blocks import LOWER, Block, blocks, byte_class, mixed, split_words
+from comanda.llm.text_blocks import LOWER, Block, blocks, byte_class, shingle_hashes, split_words
 from comanda.operators.components import connected_components
 from comanda.operators.lookups import sized_for_broadcast
 from comanda.sources.sinks import materialize
@@ -60,12 +60,7 @@ def shingle_sets(block: Block, frequent: np.ndarray) -> Iterator[np.ndarray]:
     import xxhash
 
     words = split_words(LOWER[block.data], block.offsets, _WORD)
-    known = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct), np.uint64, len(words.distinct))
-    each = np.concatenate([known[words.ids], np.zeros(SHINGLE, np.uint64)])
-    total = np.zeros(len(words.ids), np.uint64)
-    for k in range(SHINGLE):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + each[k:k + len(total)]
-    total = mixed(total) >> np.uint64(1)
+    total = shingle_hashes(words, SHINGLE) >> np.uint64(1)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, total), len(frequent) - 1)
         total[frequent[at] == total] |= _FREQUENT

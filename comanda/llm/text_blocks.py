@@ -66,7 +66,7 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", max_bytes: int
 
 def _block(held: list[pa.RecordBatch], text: str) -> Block:
     rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-    texts = pc.fill_null(rows.column(text).cast(pa.large_string()), "")
+    texts = pc.fill_null(rows.column(text).cast(pa.large_binary()), b"")
     return Block(rows, *text_bytes(texts))
 
 
@@ -112,6 +112,18 @@ def split_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> W
                  np.searchsorted(starts, offsets))
 
 
+def shingle_hashes(words: Words, size: int) -> np.ndarray:
+    """A 64-bit number for the ``size`` words from each word on; the last ones of a text run into the next text."""
+    import xxhash
+
+    known = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct), np.uint64, len(words.distinct))
+    each = np.concatenate([known[words.ids], np.zeros(size, np.uint64)])
+    total = np.zeros(len(words.ids), np.uint64)
+    for k in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + each[k:k + len(total)]
+    return mixed(total)
+
+
 def take_runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs of ``flat`` that begin at ``starts``, one after another."""
     ends = np.cumsum(lengths)
