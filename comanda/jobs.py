@@ -60,13 +60,12 @@ def monthly_vendor_settlement(spark: SparkSession, source_dir: str, as_of: date
                               output_dir: str | None = None) -> DataFrame:
     """The month's settlement, written to a store partitioned by ``period`` and read back.
 
-    Only the month's partition is replaced; an empty month writes nothing.
+    Only the month's partition is replaced; an empty month leaves it without rows.
     """
     settlement = S.monthly_vendor_settlement(_orders(spark, source_dir), as_of)
     label = f"{as_of:%Y-%m}"
     out = output_dir or fresh_dir(spark, "settlement")
-    write_dataset(settlement.withColumn("period", F.lit(label)), out, partition_by=["period"],
-                  replace_partitions=True)
+    S.write_months(settlement.withColumn("period", F.lit(label)), [label], out)
     schema = _as_schema(settlement, [T.StructField("period", T.StringType())])
     stored = read_or_empty(spark, out, schema).where(F.col("period") == label).drop("period")
     total_last = F.when(F.col("vendor") == S.TOTAL_LABEL, 1).otherwise(0)
@@ -498,4 +497,5 @@ def table_search_page(spark: SparkSession, source_dir: str, table: str = "ordene
     """One sorted page of the rows of ``table`` whose text matches ``term``."""
     df = read_table(spark, source_dir, table)
     df = spread(df) if table in ("ordenes", "usuarios_app") else df
-    return SE.table_search_page(df, term, sort if sort is not None else [("fecha_creacion", "desc")], page, size)
+    column = next((c for c in ("fecha_creacion", "fecha_registro") if c in df.columns), df.columns[0])
+    return SE.table_search_page(df, term, sort if sort is not None else [(column, "desc")], page, size)

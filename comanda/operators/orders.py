@@ -22,18 +22,24 @@ def completed(orders: DataFrame, status: str = "orden_completada") -> DataFrame:
     return orders.where(is_completed(status))
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Collapses rows repeated in every column into one.
+def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    """Collapses rows repeated in every column into one; keeps ``id_orden`` and ``columns`` (all by default).
 
-    A shuffle hashed on all columns, so no single order, vendor or customer
-    concentrates in one task.
+    The other columns take part as one digest, so long notes and item lists that a
+    report doesn't need never enter the shuffle. The shuffle is hashed on whole rows, so
+    no single order, vendor or customer concentrates in one task.
     """
-    return orders.dropDuplicates()
+    if not columns:
+        return orders.dropDuplicates()
+    kept = [c for c in orders.columns if c == "id_orden" or c in columns]
+    others = [c for c in orders.columns if c not in kept]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*others)), 256))  # JSON leaves nulls out, so they differ from ''
+    return orders.select(*kept, digest.alias("_others")).dropDuplicates().drop("_others")
 
 
-def completed_distinct(orders: DataFrame) -> DataFrame:
-    """Completed orders with exact repeats counted once."""
-    return distinct_orders(completed(orders))
+def completed_distinct(orders: DataFrame, *columns: str) -> DataFrame:
+    """Completed orders with exact repeats counted once, as :func:`distinct_orders` gives them."""
+    return distinct_orders(completed(orders), *columns)
 
 
 def with_amounts(orders: DataFrame) -> DataFrame:
@@ -48,12 +54,10 @@ def with_fees(orders: DataFrame, rates: FeeRates = DEFAULT_RATES) -> DataFrame:
 
 
 def with_times(orders: DataFrame) -> DataFrame:
-    """Adds typed times: ``created_at``, ``completed_at``, ``created_date``, ``created_hour``."""
+    """Adds typed times: ``created_at``, ``created_date``, ``created_hour`` and, where its text is there, ``completed_at``."""
+    sources = {"created_at": "fecha_creacion", "completed_at": "fecha_terminacion"}
     return (
-        orders.withColumns({
-            "created_at": order_timestamp("fecha_creacion"),
-            "completed_at": order_timestamp("fecha_terminacion"),
-        })
+        orders.withColumns({name: order_timestamp(c) for name, c in sources.items() if c in orders.columns})
         .withColumns({
             "created_date": F.to_date("created_at"),
             "created_hour": F.hour("created_at"),

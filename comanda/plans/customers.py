@@ -32,7 +32,8 @@ def _with_customer(df: DataFrame) -> DataFrame:
 
 def customer_orders(orders: DataFrame) -> DataFrame:
     """Completed orders (exact repeats once) with trimmed customer, typed times and amounts."""
-    return with_amounts(with_times(_with_customer(completed_distinct(orders))))
+    return with_amounts(with_times(_with_customer(completed_distinct(
+        orders, "documento_cliente", "cafeteria", "fecha_creacion", "monto", "tasa"))))
 
 
 def customer_monthly_activity(orders: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def orphan_customer_orders(orders: DataFrame, app_users: DataFrame) -> DataFrame
     Orders without a document are orphans outright and never enter the join, so
     their shared null key cannot pile into one task.
     """
-    rows = with_times(distinct_orders(orders)).where(F.col("created_date").isNotNull()).select(
+    rows = with_times(distinct_orders(orders, "fecha_creacion", "documento_cliente")).where(F.col("created_date").isNotNull()).select(
         period("created_date").alias("period"), _customer().alias("doc")
     )
     has_doc = F.col("doc").isNotNull() & (F.col("doc") != "")

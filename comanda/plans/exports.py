@@ -24,16 +24,6 @@ from comanda.sources.sinks import path_overlaps, read_dataset, read_or_empty, wr
 # Largest number of rows in one output file.
 MAX_ROWS_PER_FILE = 250_000
 
-
-def rows_per_file(rows: int, parallelism: int, limit: int = MAX_ROWS_PER_FILE) -> int:
-    """A per-file row cap that splits any key holding more than about a quarter of a task's share.
-
-    With ``rows`` to write over ``parallelism`` task slots, files hold at most
-    ``rows / (4 * parallelism)`` rows (and never more than ``limit``), so a vendor
-    or month holding a large share of the export is written as many files.
-    """
-    return max(1, min(limit, -(-rows // (4 * max(parallelism, 1)))))
-
 MONTHLY_EXPORT_SCHEMA = T.StructType(
     ORDERS.fields + [T.StructField("created_date", T.DateType()), T.StructField("mes", T.StringType()),
                      T.StructField("period", T.StringType())]
@@ -52,10 +42,6 @@ def _completed_dated(orders: DataFrame) -> DataFrame:
     return distinct_orders(rows).withColumn("created_date", F.to_date(order_timestamp("fecha_creacion")))
 
 
-def _any(df: DataFrame) -> bool:
-    return not df.isEmpty()
-
-
 def monthly_export_rows(orders: DataFrame, since) -> DataFrame:
     """Completed orders created on or after ``since``, with ``period`` and the Spanish ``mes`` label."""
     rows = _completed_dated(orders).where(F.col("created_date") >= F.lit(since).cast("date"))
@@ -67,11 +53,11 @@ def write_by_month(orders: DataFrame, since, path: str, max_rows_per_file: int =
     spark = orders.sparkSession
     rows = monthly_export_rows(orders, since)
     probe = completed(orders).where(F.to_date(order_timestamp("fecha_creacion")) >= F.lit(since).cast("date"))
-    n = probe.count()
-    if n:
-        cap = rows_per_file(n, spark.sparkContext.defaultParallelism, max_rows_per_file)
-        write_dataset(rows.hint("rebalance", "period"), path, partition_by=["period"], max_records_per_file=cap)
-    back = read_or_empty(spark, path, MONTHLY_EXPORT_SCHEMA)
+    if probe.isEmpty():
+        return spark.createDataFrame([], MONTHLY_EXPORT_SCHEMA).select(*ORDER_COLUMNS, "created_date", "period", "mes")
+    write_dataset(rows.hint("rebalance", "period"), path, partition_by=["period"],
+                  max_records_per_file=max_rows_per_file)
+    back = read_dataset(spark, path, MONTHLY_EXPORT_SCHEMA)
     return back.select(*ORDER_COLUMNS, "created_date", "period", "mes")
 
 
@@ -91,9 +77,10 @@ def write_date_range(orders: DataFrame, start, end, path: str) -> DataFrame:
     probe_cond = probe_date <= F.lit(end).cast("date")
     if start is not None:
         probe_cond = probe_cond & (probe_date >= F.lit(start).cast("date"))
-    if _any(completed(orders).where(probe_cond)):
-        write_dataset(rows, path)
-    return read_or_empty(spark, path, RANGE_EXPORT_SCHEMA)
+    if completed(orders).where(probe_cond).isEmpty():
+        return spark.createDataFrame([], RANGE_EXPORT_SCHEMA)
+    write_dataset(rows, path)
+    return read_dataset(spark, path, RANGE_EXPORT_SCHEMA)
 
 
 def vendor_export_rows(orders: DataFrame, start, end) -> DataFrame:
@@ -106,8 +93,8 @@ def write_by_vendor(orders: DataFrame, start, end, path: str,
                     max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Writes one partition per raw vendor id, rebalanced and capped per file. Returns it read back.
 
-    The cap comes from :func:`rows_per_file`, so the dominant vendor's folder is
-    written by many tasks as many files. Nothing is written when no order passes.
+    Adaptive execution splits a busy vendor's rows over several tasks. Nothing is
+    written, and no rows return, when no order passes.
     """
     spark = orders.sparkSession
     rows = vendor_export_rows(orders, start, end)
@@ -115,11 +102,11 @@ def write_by_vendor(orders: DataFrame, start, end, path: str,
     probe = completed(orders).where(
         F.col("cafeteria").isNotNull() & probe_date.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     )
-    n = probe.count()
-    if n:
-        cap = rows_per_file(n, spark.sparkContext.defaultParallelism, max_rows_per_file)
-        write_dataset(rows.hint("rebalance", "cafeteria"), path, partition_by=["cafeteria"], max_records_per_file=cap)
-    back = read_or_empty(spark, path, VENDOR_EXPORT_SCHEMA)
+    if probe.isEmpty():
+        return spark.createDataFrame([], VENDOR_EXPORT_SCHEMA).select(*ORDER_COLUMNS, "label", "created_date")
+    write_dataset(rows.hint("rebalance", "cafeteria"), path, partition_by=["cafeteria"],
+                  max_records_per_file=max_rows_per_file)
+    back = read_dataset(spark, path, VENDOR_EXPORT_SCHEMA)
     return back.select(*ORDER_COLUMNS, "label", "created_date")
 
 

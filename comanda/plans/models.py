@@ -38,16 +38,18 @@ def _category(c: F.Column) -> F.Column:
 def cancellation_features(orders: DataFrame) -> DataFrame:
     """One row per order (exact repeats once) with features known when it is placed and its outcome.
 
-    The label is 1 for cancelled, 0 for completed; orders still open have no label.
+    The label is 1 for cancelled, 0 for completed; orders still open have no label. An
+    order without a readable creation time has weekday and hour ``?``.
     """
-    rows = with_amounts(with_times(distinct_orders(orders))).where(F.col("created_at").isNotNull())
+    rows = with_amounts(with_times(distinct_orders(
+        orders, "cafeteria", "comprobante_pago", "fecha_creacion", "monto", "tasa", "productos_json", "para_llevar", "orden_completada")))
     label = F.when(is_cancelled("orden_completada"), 1.0).when(is_completed("orden_completada"), 0.0)
     return rows.select(
         "id_orden", "created_at",
         _category(F.col("cafeteria")).alias("vendor"),
         _category(F.lower(F.trim("comprobante_pago"))).alias("channel"),
-        F.dayofweek("created_at").cast("string").alias("weekday"),
-        F.hour("created_at").cast("string").alias("hour"),
+        _category(F.dayofweek("created_at").cast("string")).alias("weekday"),
+        _category(F.hour("created_at").cast("string")).alias("hour"),
         F.coalesce(F.col("monto_value").cast("double"), F.lit(0.0)).alias("gross"),
         F.coalesce(F.col("tasa_value").cast("double"), F.lit(0.0)).alias("fee"),
         F.coalesce(F.size(item_texts("productos_json")), F.lit(0)).cast("double").alias("items"),
@@ -103,7 +105,8 @@ def daily_completed_series(orders: DataFrame) -> DataFrame:
     stored once in shared storage, so the orders are read and de-duplicated once;
     the last day is one number brought to the driver.
     """
-    rows = with_times(distinct_orders(orders.where(is_completed("orden_completada"))))
+    rows = with_times(distinct_orders(
+        orders.where(is_completed("orden_completada")), "cafeteria", "fecha_creacion"))
     rows = rows.where(F.col("created_date").isNotNull() & F.col("cafeteria").isNotNull())
     counts = materialize(rows.groupBy(F.col("cafeteria").alias("vendor"), F.col("created_date").alias("day")).agg(
         F.count(F.lit(1)).alias("orders")
@@ -116,17 +119,18 @@ def daily_completed_series(orders: DataFrame) -> DataFrame:
     )
 
 
-def weekday_forecast(series: DataFrame, horizon: int = 28, weeks: int = 8) -> DataFrame:
-    """Forecasts each vendor's next ``horizon`` days: per weekday, the mean of its last ``weeks`` weeks."""
+def weekday_forecast(series: DataFrame, horizon: int = 28, half_life: int = 12) -> DataFrame:
+    """Forecasts each vendor's next ``horizon`` days: per weekday, the mean of its whole history,
+    a day counting half as much as one ``half_life`` weeks later."""
     last = series.agg(F.max("day")).first()[0]
     if last is None:
         return series.sparkSession.createDataFrame([], "vendor string, forecast_date date, forecast_orders double")
-    recent = series.where(F.col("day") > F.lit(last - timedelta(days=7 * weeks)))
-    profile = recent.groupBy("vendor", F.dayofweek("day").alias("weekday")).agg(
-        F.avg("orders").alias("forecast_orders")
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(last), "day") / (7.0 * half_life))
+    profile = series.groupBy("vendor", F.dayofweek("day").alias("weekday")).agg(
+        F.round(F.sum(F.col("orders") * weight) / F.sum(weight), 6).alias("forecast_orders")
     )
     days = [last + timedelta(days=i) for i in range(1, horizon + 1)]
-    future = recent.select("vendor").distinct().select(
+    future = series.select("vendor").distinct().select(
         "vendor", F.explode(F.array(*[F.lit(d) for d in days])).alias("forecast_date")
     ).withColumn("weekday", F.dayofweek("forecast_date"))
     return future.join(profile, ["vendor", "weekday"], "left").select(
@@ -134,12 +138,12 @@ def weekday_forecast(series: DataFrame, horizon: int = 28, weeks: int = 8) -> Da
     )
 
 
-def vendor_demand_forecast(orders: DataFrame, horizon: int = 28, weeks: int = 8) -> DataFrame:
+def vendor_demand_forecast(orders: DataFrame, horizon: int = 28, half_life: int = 12) -> DataFrame:
     """Each vendor's forecast daily completed orders for the ``horizon`` days after the data ends."""
-    return weekday_forecast(daily_completed_series(orders), horizon, weeks)
+    return weekday_forecast(daily_completed_series(orders), horizon, half_life)
 
 
-def forecast_backtest(orders: DataFrame, horizon: int = 28, weeks: int = 8) -> DataFrame:
+def forecast_backtest(orders: DataFrame, horizon: int = 28, half_life: int = 12) -> DataFrame:
     """Held-out error: forecasts made ``horizon`` days before the end against what happened.
 
     One row: mean absolute error of the weekday forecast and of a flat forecast
@@ -152,7 +156,7 @@ def forecast_backtest(orders: DataFrame, horizon: int = 28, weeks: int = 8) -> D
     cut = end - timedelta(days=horizon)
     history = series.where(F.col("day") <= F.lit(cut))
     actual = series.where(F.col("day") > F.lit(cut)).withColumnRenamed("day", "forecast_date")
-    forecast = weekday_forecast(history, horizon, weeks)
+    forecast = weekday_forecast(history, horizon, half_life)
     flat = history.groupBy("vendor").agg(F.avg("orders").alias("flat"))
     joined = actual.join(forecast, ["vendor", "forecast_date"], "left").join(flat, "vendor", "left")
     return joined.agg(

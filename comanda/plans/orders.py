@@ -13,7 +13,7 @@ from comanda.functions.duckdb_sql import (
     COMPLETED_SQL, fee_select_sql, money_sql, order_timestamp_sql,
 )
 from comanda.functions.fees import DEFAULT_RATES, FEE_COLUMNS, FeeRates
-from comanda.functions.items import ITEM_SCHEMA, STRICT_JSON, item_fields, item_record, item_texts
+from comanda.functions.items import item_fields, item_record, item_texts, list_text
 from comanda.functions.parsing import MONEY_TYPE, day_label, pickup_time
 from comanda.operators.orders import (
     completed, completed_distinct, with_fees, with_times,
@@ -22,11 +22,10 @@ from comanda.sources.schemas import ORDER_COLUMNS
 
 # The 33 columns of the order report, in report order.
 REPORT_COLUMNS = [
-    "id_orden", "documento_cliente", "nombre_cliente", "fecha_creacion_str", "hora_creacion",
-    "fecha_terminacion_str", "hora_terminacion", "hora_recogida_str", "monto", "tasa",
+    "id_orden", "documento_cliente", "nombre_cliente", "fecha_creacion_str", "hora_creacion", "monto",
 ] + FEE_COLUMNS + [
-    "cafeteria", "cafeteria_id", "orden_completada", "productos_json", "para_llevar",
-    "institucion", "celular_cliente", "comprobante_pago",
+    "tasa", "cafeteria", "orden_completada", "hora_recogida_str", "productos_json", "para_llevar", "institucion",
+    "fecha_terminacion_str", "celular_cliente", "comprobante_pago", "observacion", "cafeteria_id",
 ]
 
 
@@ -52,7 +51,8 @@ def order_lines(orders: DataFrame, rates: FeeRates = DEFAULT_RATES, carry: list[
     ``carry`` names further order columns to repeat on every line.
     """
     carry = carry or []
-    base = with_fees(with_times(completed_distinct(orders)), rates)
+    base = with_fees(with_times(completed_distinct(
+        orders, "nombre_cliente", "fecha_creacion", "monto", "tasa", "productos_json", *carry)), rates)
     exploded = base.select(
         "id_orden", "nombre_cliente", "created_date",
         F.col("monto_value").alias("monto"), "product_value", "vendor_net", *carry,
@@ -89,11 +89,8 @@ def normalize_orders(orders: DataFrame, rates: FeeRates = DEFAULT_RATES) -> Data
     """Raw orders (exact repeats once) in the 33-column report form, newest first.
 
     Dates and times get display forms (``dd/MM/yyyy``, ``HH:mm:ss``), amounts are
-    exact decimals with the fee split, the item list is re-encoded as compact JSON
-    (unreadable lists stay as written) and the typed ``created_at``,
-    ``created_date`` and ``items`` ride along for later steps. ``items`` is one
-    typed parse of the whole list, null when an element is not a record; the
-    line-item table reads such lists element by element.
+    exact decimals with the fee split, and the item list and notes that hold JSON are
+    written anew as compact JSON (unreadable ones stay as written).
     """
     # Sort on the three keys first and derive the wide report columns afterwards:
     # the sort's sampling pass then evaluates only the keys, and the fee split and
@@ -101,27 +98,17 @@ def normalize_orders(orders: DataFrame, rates: FeeRates = DEFAULT_RATES) -> Data
     keyed = with_times(orders.dropDuplicates()).withColumn("_pickup", pickup_time("hora_recogida"))
     ordered = keyed.orderBy(F.desc_nulls_last("created_at"), F.desc_nulls_last("_pickup"), "id_orden")
     typed = with_fees(ordered, rates)
-    parsed = item_texts("productos_json")
-    items = F.from_json(
-        F.when(F.ltrim("productos_json").startswith("{"), F.concat(F.lit("["), "productos_json", F.lit("]")))
-        .otherwise(F.col("productos_json")),
-        f"array<{ITEM_SCHEMA}>", STRICT_JSON,
-    )
-    out = typed.select(
-        "id_orden", "documento_cliente", "nombre_cliente",
-        day_label("created_date").alias("fecha_creacion_str"),
-        F.date_format("created_at", "HH:mm:ss").alias("hora_creacion"),
-        day_label(F.to_date("completed_at")).alias("fecha_terminacion_str"),
-        F.date_format("completed_at", "HH:mm:ss").alias("hora_terminacion"),
-        F.col("_pickup").alias("hora_recogida_str"),
-        F.col("monto_value").alias("monto"), F.col("tasa_value").alias("tasa"),
-        *FEE_COLUMNS,
-        "cafeteria", "cafeteria_id", "orden_completada",
-        F.coalesce(F.to_json(parsed), F.col("productos_json")).alias("productos_json"),
-        "para_llevar", "institucion", "celular_cliente", "comprobante_pago",
-        "created_at", "created_date", items.alias("items"),
-    )
-    return out
+    notes = F.when(F.col("observacion").rlike(r"^\s*[\[{]"), F.to_json(F.try_parse_json("observacion")))
+    return typed.withColumns({
+        "fecha_creacion_str": day_label("created_date"),
+        "hora_creacion": F.date_format("created_at", "HH:mm:ss"),
+        "fecha_terminacion_str": day_label(F.to_date("completed_at")),
+        "hora_recogida_str": F.col("_pickup"),
+        "monto": F.col("monto_value"),
+        "tasa": F.col("tasa_value"),
+        "productos_json": F.coalesce(F.to_json(F.try_parse_json(list_text("productos_json"))), F.col("productos_json")),
+        "observacion": F.coalesce(notes, F.col("observacion")),
+    }).select(*REPORT_COLUMNS)
 
 
 ORDER_FEES_SQL = f"""

@@ -29,7 +29,7 @@ def _sum0(c: str | Column, type_: str = SUM_TYPE) -> Column:
 
 def daily_orders(orders: DataFrame) -> DataFrame:
     """Completed orders per calendar day, with the day shown as ``dd/MM/yyyy``."""
-    days = with_times(completed_distinct(orders)).where(F.col("created_date").isNotNull())
+    days = with_times(completed_distinct(orders, "fecha_creacion")).where(F.col("created_date").isNotNull())
     counts = days.groupBy("created_date").agg(F.count(F.lit(1)).alias("orders"))
     return counts.select("created_date", day_label("created_date").alias("day_label"), "orders").orderBy("created_date")
 
@@ -38,7 +38,7 @@ def status_counts(orders: DataFrame, only_completed: bool = True) -> DataFrame:
     """How often each status spelling occurs (exact repeats once), ascending by count."""
     rows = completed(orders) if only_completed else orders
     counts = (
-        distinct_orders(rows).where(F.col("orden_completada").isNotNull())
+        distinct_orders(rows, "orden_completada").where(F.col("orden_completada").isNotNull())
         .groupBy("orden_completada").agg(F.count(F.lit(1)).alias("orders"))
     )
     return counts.orderBy("orders", "orden_completada")
@@ -64,7 +64,7 @@ def last_month_product_quantity(lines: DataFrame, as_of) -> DataFrame:
 
 def customer_totals(orders: DataFrame) -> DataFrame:
     """Per customer name as written: completed orders (non-null ids) and gross spent."""
-    rows = with_amounts(completed_distinct(orders)).where(F.col("nombre_cliente").isNotNull())
+    rows = with_amounts(completed_distinct(orders, "nombre_cliente", "monto", "tasa")).where(F.col("nombre_cliente").isNotNull())
     return (
         rows.groupBy("nombre_cliente")
         .agg(F.count("id_orden").alias("orders"), _sum0("monto_value").alias("gross"))
@@ -83,7 +83,7 @@ def product_popularity(lines: DataFrame) -> DataFrame:
 
 def status_by_receipt(orders: DataFrame) -> DataFrame:
     """Completed orders per (status spelling, payment receipt value); nulls in either dropped."""
-    rows = completed_distinct(orders).where(
+    rows = completed_distinct(orders, "orden_completada", "comprobante_pago").where(
         F.col("orden_completada").isNotNull() & F.col("comprobante_pago").isNotNull()
     )
     return rows.groupBy("orden_completada", "comprobante_pago").agg(F.count(F.lit(1)).alias("orders"))
@@ -91,7 +91,7 @@ def status_by_receipt(orders: DataFrame) -> DataFrame:
 
 def institution_revenue(orders: DataFrame) -> DataFrame:
     """Per institution as written: gross of completed orders and their count, largest gross first."""
-    rows = with_amounts(completed_distinct(orders)).where(F.col("institucion").isNotNull())
+    rows = with_amounts(completed_distinct(orders, "institucion", "monto", "tasa")).where(F.col("institucion").isNotNull())
     return (
         rows.groupBy("institucion")
         .agg(_sum0("monto_value").alias("gross"), F.count("id_orden").alias("orders"))
@@ -105,7 +105,7 @@ def takeaway_split(orders: DataFrame) -> DataFrame:
     The share divides by a total taken over the (at most two) aggregated rows.
     """
     counts = (
-        completed_distinct(orders).where(F.col("para_llevar").isNotNull())
+        completed_distinct(orders, "para_llevar").where(F.col("para_llevar").isNotNull())
         .groupBy("para_llevar").agg(F.count(F.lit(1)).alias("orders"))
     )
     total = F.sum("orders").over(Window.partitionBy())
@@ -117,7 +117,7 @@ def takeaway_split(orders: DataFrame) -> DataFrame:
 
 def peak_hours(orders: DataFrame, as_of) -> DataFrame:
     """Completed orders per hour of creation in ``as_of``'s calendar month; empty hours absent."""
-    rows = with_times(completed_distinct(orders)).where(in_month("created_date", as_of))
+    rows = with_times(completed_distinct(orders, "fecha_creacion")).where(in_month("created_date", as_of))
     return (
         rows.groupBy(F.col("created_hour").cast("int").alias("hour"))
         .agg(F.count(F.lit(1)).alias("orders"))
@@ -127,7 +127,7 @@ def peak_hours(orders: DataFrame, as_of) -> DataFrame:
 
 def period_audit(orders: DataFrame, as_of) -> DataFrame:
     """Completed orders before and inside the month filter, and the first and last day kept."""
-    rows = with_times(completed_distinct(orders))
+    rows = with_times(completed_distinct(orders, "fecha_creacion"))
     kept = in_month("created_date", as_of)
     return rows.agg(
         F.count(F.lit(1)).alias("before"),

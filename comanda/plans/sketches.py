@@ -61,7 +61,7 @@ def approx_distinct_customers(orders: DataFrame) -> DataFrame:
 
 def approx_amount_quantiles(orders: DataFrame, probabilities=(0.25, 0.5, 0.75, 0.95)) -> DataFrame:
     """Per vendor: the exact count of readable amounts and approximate quartiles and 95th percentile."""
-    rows = with_amounts(with_vendor(completed_distinct(orders))).where(F.col("monto_value").isNotNull())
+    rows = with_amounts(with_vendor(completed_distinct(orders, "cafeteria", "monto", "tasa"))).where(F.col("monto_value").isNotNull())
     q = F.percentile_approx("monto_value", list(probabilities), QUANTILE_ACCURACY)
     out = rows.groupBy("vendor").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     names = [f"p{round(p * 100)}" for p in probabilities]

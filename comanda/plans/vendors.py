@@ -32,7 +32,8 @@ def _sum0(c: str) -> F.Column:
 
 def vendor_daily_revenue(orders: DataFrame) -> DataFrame:
     """Per vendor and day: completed orders, gross and the vendors' net payout."""
-    rows = with_fees(with_vendor(with_times(completed_distinct(orders)))).where(F.col("created_date").isNotNull())
+    rows = with_fees(with_vendor(with_times(completed_distinct(
+        orders, "cafeteria", "fecha_creacion", "monto", "tasa")))).where(F.col("created_date").isNotNull())
     return rows.groupBy("vendor", "created_date").agg(
         F.count(F.lit(1)).alias("orders"), _sum0("monto_value").alias("gross"), _sum0("vendor_net").alias("vendor_net")
     )
@@ -55,7 +56,7 @@ def product_sales_by_vendor_month(orders: DataFrame) -> DataFrame:
 
 def cancellation_rate_by_vendor(orders: DataFrame) -> DataFrame:
     """Per vendor and month, over all orders: placed, completed, cancelled and the cancelled share."""
-    rows = with_vendor(with_times(distinct_orders(orders))).where(F.col("created_date").isNotNull())
+    rows = with_vendor(with_times(distinct_orders(orders, "cafeteria", "fecha_creacion", "orden_completada"))).where(F.col("created_date").isNotNull())
     out = rows.groupBy("vendor", period("created_date").alias("period")).agg(
         F.count(F.lit(1)).alias("placed"),
         F.count_if(is_completed("orden_completada")).alias("completed"),
@@ -72,7 +73,7 @@ def fulfilment_time_by_vendor(orders: DataFrame, partitions: int | None = None)
     over range partitions (:func:`exact_median`), so a vendor holding a third of
     all orders never has its durations gathered in one task.
     """
-    rows = with_vendor(with_times(completed_distinct(orders)))
+    rows = with_vendor(with_times(completed_distinct(orders, "cafeteria", "fecha_creacion", "fecha_terminacion")))
     minutes = F.expr("timestampdiff(MICROSECOND, created_at, completed_at)") / F.lit(60_000_000.0)
     rows = rows.withColumn("minutes", minutes.cast("double"))
     ok = F.col("minutes").isNotNull() & (F.col("minutes") >= 0)
@@ -128,7 +129,7 @@ def city_revenue(orders: DataFrame, institutions: DataFrame) -> DataFrame:
         .groupBy(F.lower(F.trim("nombre")).alias("_name"))
         .agg(F.min_by(F.trim("ciudad"), F.col("id")).alias("ciudad"))
     )
-    rows = with_amounts(completed_distinct(orders)).withColumn("_name", F.lower(F.trim("institucion")))
+    rows = with_amounts(completed_distinct(orders, "institucion", "monto", "tasa")).withColumn("_name", F.lower(F.trim("institucion")))
     joined = rows.join(sized_for_broadcast(inst), "_name", "left")
     return joined.groupBy("ciudad").agg(F.count(F.lit(1)).alias("orders"), _sum0("monto_value").alias("gross"))
 
@@ -136,7 +137,7 @@ def city_revenue(orders: DataFrame, institutions: DataFrame) -> DataFrame:
 def unknown_vendor_orders(orders: DataFrame, vendors: DataFrame) -> DataFrame:
     """Orders whose raw vendor id matches no vendor id exactly, per raw id, with how many completed."""
     known = sized_for_broadcast(vendors.select(F.col("id").alias("cafeteria")).where(F.col("cafeteria").isNotNull()).distinct())
-    rows = distinct_orders(orders).where(F.col("cafeteria").isNotNull())
+    rows = distinct_orders(orders, "cafeteria", "orden_completada").where(F.col("cafeteria").isNotNull())
     unknown = rows.join(known, "cafeteria", "left_anti")
     return unknown.groupBy("cafeteria").agg(
         F.count(F.lit(1)).alias("orders"), F.count_if(is_completed("orden_completada")).alias("completed")
@@ -150,7 +151,7 @@ def item_total_mismatch(orders: DataFrame) -> DataFrame:
     ``aggregate``), so no line table is built or joined back; each element's total
     is read with ``get_json_object``, which needs no full record parse.
     """
-    rows = with_amounts(completed_distinct(orders))
+    rows = with_amounts(completed_distinct(orders, "monto", "tasa", "productos_json"))
     texts = F.filter(item_texts("productos_json"), lambda e: e.isNotNull())
     zero = F.lit(0).cast("decimal(18,3)")
     totals = F.transform(

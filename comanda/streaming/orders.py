@@ -18,7 +18,6 @@ stopped query restarts where it left off without losing or doubling orders.
 
 from __future__ import annotations
 
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +106,7 @@ def latest_rows(spark: SparkSession, table_path: str, schema: T.StructType, keys
 
 def settlement_updates(orders_stream: DataFrame) -> DataFrame:
     """Per (month, vendor) settlement sums of completed, first-seen orders, updated as orders arrive."""
-    rows = first_copies(orders_stream).where(is_completed("orden_completada") & F.col("cafeteria").isNotNull())
+    rows = first_copies(orders_stream.where(is_completed("orden_completada") & F.col("cafeteria").isNotNull()))
     rows = with_fees(rows).withColumn("period", period(F.to_date("created_at")))
     sums = [F.coalesce(F.sum("monto_value"), F.lit(0)).cast(SUM_TYPE).alias("gross"),
             F.coalesce(F.sum("tasa_value"), F.lit(0)).cast(SUM_TYPE).alias("service_fee")]
@@ -153,16 +152,7 @@ def _hourly(rows: DataFrame) -> DataFrame:
     agg = rows.groupBy(F.window("event_time", "1 hour").alias("w"), F.col("cafeteria").alias("vendor")).agg(
         F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("monto_value"), F.lit(0)).cast(SUM_TYPE).alias("gross")
     )
-    return agg.select("vendor", instant_wall_clock(F.col("w.start")).alias("window_start"), "orders", "gross",
-                      F.col("w.end").alias("_end"))
-
-
-def _watermark_micros(query) -> int:
-    """The query's last event-time watermark, in microseconds since the epoch."""
-    progress = query.lastProgress or {}
-    text = (progress.get("eventTime") or {}).get("watermark", "1970-01-01T00:00:00.000Z")
-    stamp = datetime.fromisoformat(text.replace("Z", "+00:00"))
-    return int(stamp.timestamp() * 1_000_000)
+    return agg.select("vendor", instant_wall_clock(F.col("w.start")).alias("window_start"), "orders", "gross")
 
 
 def _completed_vendor_rows(rows: DataFrame) -> DataFrame:
@@ -179,14 +169,16 @@ def streaming_hourly_orders(spark: SparkSession, orders_path: str, work_dir: str
     can still change it. When the available input is exhausted, the windows still
     open are final too; they are computed from the same input in one batch pass.
     """
-    stream = _hourly(_completed_vendor_rows(first_copies(order_stream(spark, orders_path, max_files_per_trigger))))
+    stream = _hourly(first_copies(_completed_vendor_rows(order_stream(spark, orders_path, max_files_per_trigger))))
     table = f"{work_dir}/table"
-    query = run_to_end(stream.drop("_end"), "append", table, f"{work_dir}/checkpoint")
+    run_to_end(stream, "append", table, f"{work_dir}/checkpoint")
     closed = read_or_empty(spark, table, HOURLY_SCHEMA)
-    wm = F.timestamp_micros(F.lit(_watermark_micros(query)))
+    newest = closed.agg(F.max("window_start")).first()[0]  # windows are written in order, so all up to it are done
     source = spark.read.schema(ORDERS).parquet(orders_path)
     batch_rows = _completed_vendor_rows(with_event_time(source)).dropDuplicates(["id_orden"])
-    still_open = _hourly(batch_rows).where(F.col("_end") > wm).drop("_end")
+    still_open = _hourly(batch_rows)
+    if newest is not None:
+        still_open = still_open.where(F.col("window_start") > F.lit(newest).cast("timestamp_ntz"))
     return closed.select(*[f.name for f in HOURLY_SCHEMA.fields]).unionByName(still_open)
 
 

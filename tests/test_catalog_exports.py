@@ -110,7 +110,7 @@ def test_column_width_profile(spark, source):
 
 def test_dominant_vendor_is_split_into_files(spark, small_dir, tmp_path):
     out = tmp_path / "v"
-    jobs.completed_orders_vendor_export(spark, small_dir, output_dir=str(out))
+    X.write_by_vendor(read_table(spark, small_dir, "ordenes"), date(2024, 1, 1), date(2024, 12, 31), str(out),
+                      max_rows_per_file=5)
     hot = [p for p in (out / "cafeteria=7").iterdir() if p.name.endswith(".parquet")]
     assert len(hot) > 1
-    assert X.rows_per_file(10_000, 8) == 313 and X.rows_per_file(10**12, 1000) == X.MAX_ROWS_PER_FILE

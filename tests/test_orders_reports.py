@@ -54,12 +54,14 @@ def test_orders_dedup(orders, source):
 
 def test_normalize_orders_has_report_columns(orders):
     got = O.normalize_orders(orders)
-    assert got.columns[:33] == O.REPORT_COLUMNS
+    assert got.columns == O.REPORT_COLUMNS and len(got.columns) == 33
     assert got.count() == orders.dropDuplicates().count()
 
 
 def test_normalize_orders_newest_first(orders):
-    rows = O.normalize_orders(orders).select("created_at", "hora_recogida_str", "id_orden").collect()
+    rows = O.normalize_orders(orders).select(
+        F.to_timestamp(F.concat("fecha_creacion_str", F.lit(" "), "hora_creacion"), "dd/MM/yyyy HH:mm:ss").alias("created_at"),
+        "hora_recogida_str", "id_orden").collect()
 
     def key(r):
         return (r["created_at"] is None, -(r["created_at"].timestamp()) if r["created_at"] else 0,
