@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from comanda.operators.orders import order_timestamps
+from comanda.functions.parsing import pickup_time
+from comanda.operators.orders import order_timestamps, with_times
 from comanda.plans import orders as O
 from comanda.plans import reports as R
 from comanda.sources.tables import read_table
@@ -59,16 +60,14 @@ def test_normalize_orders_has_report_columns(orders):
 
 
 def test_normalize_orders_newest_first(orders):
-    rows = O.normalize_orders(orders).select(
-        F.to_timestamp(F.concat("fecha_creacion_str", F.lit(" "), "hora_creacion"), "dd/MM/yyyy HH:mm:ss").alias("created_at"),
-        "hora_recogida_str", "id_orden").collect()
+    ids = [r["id_orden"] for r in O.normalize_orders(orders).select("id_orden").collect()]
+    rows = with_times(orders.dropDuplicates()).select(
+        "created_at", pickup_time("hora_recogida").alias("pickup"), "id_orden").collect()
 
     def key(r):
-        return (r["created_at"] is None, -(r["created_at"].timestamp()) if r["created_at"] else 0,
-                r["hora_recogida_str"] is None, tuple(-ord(ch) for ch in (r["hora_recogida_str"] or "")),
-                r["id_orden"] is None, r["id_orden"] or "")
-    assert len(rows) > 0
-    assert [key(r) for r in rows] == sorted(key(r) for r in rows)
+        return (r["created_at"] is None, -(r["created_at"] - datetime(1970, 1, 1)).total_seconds() if r["created_at"] else 0,
+                r["pickup"] is None, tuple(-ord(ch) for ch in (r["pickup"] or "")), r["id_orden"])
+    assert ids == [r["id_orden"] for r in sorted(rows, key=key)]
 
 
 @pytest.mark.parametrize("name", [
