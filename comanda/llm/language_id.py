@@ -91,7 +91,7 @@ class PieceModel:
         out = b"".join(known[w] if w in known else fresh[w] for w in words)
         if len(known) + len(fresh) <= KNOWN_WORDS:
             known.update(fresh)
-        return np.frombuffer(out, np.float64).reshape(-1, len(self.languages))
+        return np.frombuffer(out, np.float64).reshape(len(words), len(self.languages))
 
     def _score(self, words: list[bytes]) -> np.ndarray:
         out = np.zeros((len(words), len(self.languages)))
