@@ -1,38 +1,46 @@
 """Encoding whole texts through a public tokenizer, each distinct piece of text once.
 
-Texts are cut where white space follows a letter or sign. No token of the supported
-tokenizers spans such a place, so encoding the pieces one by one gives the ids of the
-whole text. A corpus repeats its words, so most pieces are known already.
+Texts are cut where white space follows a letter or sign, and where a comma or full stop
+follows a letter. No token of the supported tokenizers spans such a place, so encoding the
+pieces one by one gives the ids of the whole text. A corpus repeats its words, so most
+pieces are known already.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
-from comanda.llm.text_blocks import binary_array, take_runs
+from comanda.llm.text_blocks import binary_array, byte_class, text_bytes
 
-KNOWN_PIECES = 300_000  # pieces whose ids a worker remembers; beyond it starts afresh
+KNOWN_PIECES = 900_000  # pieces whose ids a worker remembers, the first ones it meets
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, 0x0A]] = True
+_SPACE = byte_class([(0x20, 0x20), (0x0A, 0x0A)])
+_STOP = byte_class([(0x2C, 0x2C), (0x2E, 0x2E)])
+_SIGN = byte_class([(0x21, 0x7E)])
+_LETTER = byte_class([(0x41, 0x5A), (0x61, 0x7A)])
+_LATIN = byte_class([(0x80, 0x96), (0x98, 0xB6), (0xB8, 0xBF)])  # after 0xC3: letters, without the two signs
 
 
 def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where pieces begin (with the end of ``data`` last), and how many pieces lie before each text.
 
-    A cut needs a space or line feed after a printable ASCII sign or a two-byte
-    letter. Where the sign before could itself be white space (a no-break space,
+    A cut before white space needs a printable ASCII sign or a two-byte letter ahead
+    of it. Where the character ahead could itself be white space (a no-break space,
     say) the text is not cut.
     """
     if not len(data):
         return np.zeros(1, np.int64), np.zeros(len(offsets), np.int64)
-    cut = _SPACE[data]
-    before = np.concatenate([[0, 0], data])[:-1].astype(np.uint8)  # before[i + 1] is data[i - 1]
-    last, lead = before[1:], before[:-1]
-    cut &= ((last > 0x20) & (last < 0x7F)) | ((last >= 0x80) & (lead >= 0xC3) & (lead <= 0xDF))
+    cut = np.zeros(len(data), bool)
+    for marks, plain, after in ((_SPACE, _SIGN, None), (_STOP, _LETTER, _LATIN)):
+        at = np.flatnonzero(marks[data[1:]]) + 1
+        last, lead = data[at - 1], data[np.maximum(at - 2, 0)]
+        two = (lead >= 0xC3) & (lead <= 0xDF) & (last >= 0x80) if after is None else (lead == 0xC3) & after[last]
+        cut[at] |= plain[last] | two
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     places = np.flatnonzero(cut)
     return np.append(places, len(data)), np.searchsorted(places, offsets)
@@ -62,14 +70,11 @@ class Encoder:
         """The ids of each piece as little-endian unsigned 32-bit integers."""
         known = self._known
         new = [p for p in pieces if p not in known]
-        if len(known) + len(new) > KNOWN_PIECES:
-            known.clear()
-            new = pieces
         fresh = {}
         for first in range(0, len(new), 10_000):
             part = new[first:first + 10_000]
             coded = self._tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)
-            fresh.update((p, np.array(c.ids, "<u4").tobytes()) for p, c in zip(part, coded, strict=True))
+            fresh.update((p, array("I", c.ids).tobytes()) for p, c in zip(part, coded, strict=True))
         out = [known[p] if p in known else fresh[p] for p in pieces]
         if len(known) + len(fresh) <= KNOWN_PIECES:
             known.update(fresh)
@@ -82,12 +87,9 @@ class Encoder:
         """
         places, first = cut_pieces(data, offsets)
         coded = binary_array(data, places).dictionary_encode()
-        each = self.piece_ids(coded.dictionary.to_pylist())
-        size = np.fromiter(map(len, each), np.int64, len(each)) // 4
-        begins = np.cumsum(size) - size
-        at = coded.indices.to_numpy(zero_copy_only=False)
-        ids = take_runs(np.frombuffer(b"".join(each), "<u4"), begins[at], size[at])
-        starts = np.concatenate([[0], np.cumsum(size[at])])[first]
+        each = pa.array(self.piece_ids(coded.dictionary.to_pylist()), pa.large_binary())
+        raw, begins = text_bytes(each.take(coded.indices))
+        ids, starts = raw.view("<u4"), begins[first] // 4
         if end_id is None:
             return ids, starts
         texts = np.arange(len(offsets))
