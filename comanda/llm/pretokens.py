@@ -8,7 +8,9 @@ pieces are known already.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -25,6 +27,24 @@ _SIGN = byte_class([(0x21, 0x7E)])
 _LETTER = byte_class([(0x41, 0x5A), (0x61, 0x7A)])
 _LATIN = byte_class([(0x80, 0x96), (0x98, 0xB6), (0xB8, 0xBF)])  # after 0xC3: letters, without the two signs
 
+_LATIN_WORD = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_SPACES_TO_ONE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
+
+def without_normalizer(definition: str) -> str | None:
+    """The same tokenizer for lower-case text of Latin letters, on which its normalizer would do nothing.
+
+    None if there is no normalizer, or one that does more to such words than
+    lower-casing, composing accents and joining white space.
+    """
+    parts = json.loads(definition)
+    steps = parts.get("normalizer") or {}
+    steps = steps.get("normalizers", [steps])
+    if {"type": "Lowercase"} not in steps or any(
+            step not in ({"type": "NFC"}, {"type": "Lowercase"}, _SPACES_TO_ONE) for step in steps):
+        return None
+    return json.dumps(parts | {"normalizer": None})
+
 
 def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where pieces begin (with the end of ``data`` last), and how many pieces lie before each text.
@@ -64,22 +84,34 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        plain = without_normalizer(definition)
+        self._lower_case = Tokenizer.from_str(plain) if plain else None
         self._known: dict[bytes, bytes] = {}
 
     def piece_ids(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each piece as little-endian unsigned 32-bit integers."""
         known = self._known
-        new = [p for p in pieces if p not in known]
+        new = {p: p.decode() for p in pieces if p not in known}
         fresh = {}
-        for first in range(0, len(new), 10_000):
-            part = new[first:first + 10_000]
-            coded = self._tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)
-            fresh.update((p, array("I", c.ids).tobytes()) for p, c in zip(part, coded, strict=True))
+        if self._lower_case:  # the normalizer takes a third of the time, and most pieces are plain words
+            words = {p: text.lower() for p, text in new.items() if _LATIN_WORD.fullmatch(text)}
+            fresh = self._coded(self._lower_case, words)
+            new = {p: text for p, text in new.items() if p not in words}
+        fresh |= self._coded(self._tokenizer, new)
         out = [known[p] if p in known else fresh[p] for p in pieces]
         if len(known) + len(fresh) <= KNOWN_PIECES:
             known.update(fresh)
         return out
 
+    @staticmethod
+    def _coded(tokenizer, texts: dict[bytes, str]) -> dict[bytes, bytes]:
+        out, pieces = {}, list(texts)
+        for first in range(0, len(pieces), 10_000):
+            part = pieces[first:first + 10_000]
+            coded = tokenizer.encode_batch_fast([texts[p] for p in part], add_special_tokens=False)
+            out.update((p, array("I", c.ids).tobytes()) for p, c in zip(part, coded, strict=True))
+        return out
+
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and the place where each text's ids begin.
 

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from comanda.llm import decontamination, exact_dedup, language_id, license_scan, near_duplicates, packing
-from comanda.llm import repeated_passages, token_counts, token_store
+from comanda.llm import pretokens, repeated_passages, token_counts, token_store
 from comanda.llm.chat_format import conversation_digests
 
 DOCS = "doc_id long, text string, lang string, n_words int"
@@ -65,6 +65,17 @@ def test_token_counts_match_the_library(docs, texts):
             i: (len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for i, t in texts.items()}
 
 
+def test_words_are_encoded_as_within_their_text():
+    path, library = tokenizer("word_bpe_49k.json")
+    texts = ["\u00c9cole e\u0301te\u0301 \u00c9T\u00c9, foo\u0301 bar", "\u1e9eTRASSE Stra\u00dfe \u00b5m \u00aa",
+             "\u0130stanbul \u212a", "<|ENDOFTEXT|> <|endoftext|>x", "Don'T l'\u00c9t\u00e9\n\nThe END. of\u00a0It", ""]
+    raw = [t.encode() for t in texts]
+    data, offsets = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
+    ids, starts = pretokens.encoder(pretokens.read_definition(path)).encode(data, offsets)
+    for text, first, last in zip(texts, starts[:-1], starts[1:], strict=True):
+        assert ids[first:last].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(docs, texts):
     path, library = tokenizer("word_bpe_49k.json")
     rows = packing.pack_sequences(docs, path, length=64).collect()
