@@ -206,10 +206,10 @@ def identify(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFram
         known = len(names) > 1
         for block in blocks(batches, text):
             words, ids, first = _spaced_words(block)
-            per_word = shared.value.word_scores(words)[ids]
-            total = np.concatenate([np.zeros((1, per_word.shape[1])), np.cumsum(per_word, axis=0)])
-            total = total[first[1:]] - total[first[:-1]]
-            total = total if known else np.zeros((len(block), 1))
+            total = np.zeros((len(block), max(len(names) - 1, 1)))
+            for k, each in enumerate(shared.value.word_scores(words).T):  # a language at a time takes less memory
+                sums = np.concatenate([[0], np.cumsum(each[ids])])
+                total[:, k] = sums[first[1:]] - sums[first[:-1]]
             best = total.argmax(axis=1)
             score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
             lettered = block.rows.column("_lettered").to_numpy(zero_copy_only=False) & known
