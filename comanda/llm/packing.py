@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comanda.llm.pretokens import encoder, read_definition, tokenizer_file
+from comanda.llm.pretokens import read_encoder, tokenizer_file
 from comanda.llm.text_blocks import blocks, mixed
 from comanda.operators.ranks import range_partitioned
 from comanda.sources.sinks import materialize
@@ -82,11 +82,11 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
     give no pieces.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
+    encoder = spark.sparkContext.broadcast(read_encoder(tokenizer_path))
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            ids, starts = encoder(definition.value).encode(block.data, block.offsets, end_id)
+            ids, starts = encoder.value.encode(block.data, block.offsets, end_id)
             curve = hilbert_keys(document_points(ids, starts), CURVE_BITS)
             small = ids.astype("<u2") if int(ids.max()) < 1 << 16 else ids
             yield pa.RecordBatch.from_arrays(

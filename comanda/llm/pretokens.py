@@ -12,7 +12,7 @@ import json
 import os
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -66,38 +66,40 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.append(places, len(data)), np.searchsorted(places, offsets)
 
 
-@lru_cache(maxsize=2)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
-
+class Encoder:
+    """Encodes blocks of texts with the tokenizers library, without added special tokens.
 
-def encoder(definition: str) -> Encoder:
-    """The worker's encoder for a tokenizer's JSON definition; later tasks reuse what it knows."""
-    return _encoder(definition)
+    Broadcast it to use it in tasks. A worker then builds the tokenizer once and remembers the
+    pieces it meets, and gives up that memory when it gets tasks that don't use this encoder.
+    """
 
+    def __init__(self, definition: str):
+        self._definition = definition
+        self._known: dict[bytes, bytes] = {}
 
-class Encoder:
-    """Encodes blocks of texts with the tokenizers library, without added special tokens."""
+    def __reduce__(self):
+        return Encoder, (self._definition,)
 
-    def __init__(self, definition: str):
+    @cached_property
+    def _tokenizers(self) -> tuple:
+        """The tokenizer, and the one for plain words if there is any."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_str(definition)
-        plain = without_normalizer(definition)
-        self._lower_case = Tokenizer.from_str(plain) if plain else None
-        self._known: dict[bytes, bytes] = {}
+        plain = without_normalizer(self._definition)
+        return Tokenizer.from_str(self._definition), Tokenizer.from_str(plain) if plain else None
 
     def piece_ids(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each piece as little-endian unsigned 32-bit integers."""
         known = self._known
+        tokenizer, for_words = self._tokenizers
         new = {p: p.decode() for p in pieces if p not in known}
         fresh = {}
-        if self._lower_case:  # the normalizer takes a third of the time, and most pieces are plain words
+        if for_words:  # the normalizer takes a third of the time, and most pieces are plain words
             words = {p: text.lower() for p, text in new.items() if _LATIN_WORD.fullmatch(text)}
-            fresh = self._coded(self._lower_case, words)
+            fresh = self._coded(for_words, words)
             new = {p: text for p, text in new.items() if p not in words}
-        fresh |= self._coded(self._tokenizer, new)
+        fresh |= self._coded(tokenizer, new)
         out = [known[p] if p in known else fresh[p] for p in pieces]
         if len(known) + len(fresh) <= KNOWN_PIECES:
             known.update(fresh)
@@ -130,10 +132,10 @@ class Encoder:
         return out, starts + texts
 
 
-def read_definition(path: str) -> str:
-    """A tokenizer's JSON definition, read once on the driver so that tasks need no file of their own."""
+def read_encoder(path: str) -> Encoder:
+    """The encoder for a tokenizer's JSON file, read once on the driver so that tasks need no file of their own."""
     with open(path, encoding="utf-8") as file:
-        return file.read()
+        return Encoder(file.read())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

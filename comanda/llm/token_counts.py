@@ -16,14 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm.pretokens import cut_pieces, encoder, read_definition, tokenizer_file
+from comanda.llm.pretokens import cut_pieces, read_encoder, tokenizer_file
 from comanda.llm.text_blocks import binary_array, blocks
 from comanda.sources.sinks import materialize
 
 FREQUENT_PIECES = 400_000  # pieces whose counts every task gets: some 10 MB, however large the corpus
 
 
-def piece_counts(docs: DataFrame, definition, text: str = "text") -> DataFrame:
+def piece_counts(docs: DataFrame, encoder, text: str = "text") -> DataFrame:
     """Every distinct piece of the texts: ``piece``, ``uses`` (how often it occurs) and ``tokens``."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,7 +34,7 @@ def piece_counts(docs: DataFrame, definition, text: str = "text") -> DataFrame:
 
     def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = encoder(definition.value).piece_ids(batch.column("piece").to_pylist())
+            ids = encoder.value.piece_ids(batch.column("piece").to_pylist())
             tokens = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens)], ["piece", "uses", "tokens"])
 
@@ -52,8 +52,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, frequent_pieces: int = FR
     and changes no result.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
-    pieces = materialize(piece_counts(docs, definition, text), "piece-counts")
+    encoder = spark.sparkContext.broadcast(read_encoder(tokenizer_path))
+    pieces = materialize(piece_counts(docs, encoder, text), "piece-counts")
     top = pieces.orderBy(F.desc("uses"), "piece").limit(frequent_pieces).select("piece", "tokens").toArrow()
     known = spark.sparkContext.broadcast((top["piece"].combine_chunks().cast(pa.large_binary()),
                                           np.append(top["tokens"].to_numpy(), 0)))

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comanda.llm.pretokens import encoder, read_definition, tokenizer_file
+from comanda.llm.pretokens import read_encoder, tokenizer_file
 from comanda.llm.text_blocks import blocks
 from comanda.sources.sinks import fresh_dir
 
@@ -80,7 +80,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     the job ends, so a lost executor or a repeated task leaves nothing behind.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
+    encoder = spark.sparkContext.broadcast(read_encoder(tokenizer_path))
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, done, number = TaskContext.get().partitionId(), 0, 0
@@ -95,7 +95,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 [pa.array([value], kind) for value, kind in zip(row, kinds, strict=True)], names)
 
         for block in blocks(batches):
-            ids, starts = encoder(definition.value).encode(block.data, block.offsets, end_id)
+            ids, starts = encoder.value.encode(block.data, block.offsets, end_id)
             for doc, first, last in zip(block.rows.column("key").to_pylist(), starts[:-1], starts[1:], strict=True):
                 held.append((doc, int(last - first), ids[first:last]))
                 waiting += int(last - first)

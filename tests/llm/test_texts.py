@@ -71,7 +71,7 @@ def test_words_are_encoded_as_within_their_text():
              "\u0130stanbul \u212a", "<|ENDOFTEXT|> <|endoftext|>x", "Don'T l'\u00c9t\u00e9\n\nThe END. of\u00a0It", ""]
     raw = [t.encode() for t in texts]
     data, offsets = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
-    ids, starts = pretokens.encoder(pretokens.read_definition(path)).encode(data, offsets)
+    ids, starts = pretokens.read_encoder(path).encode(data, offsets)
     for text, first, last in zip(texts, starts[:-1], starts[1:], strict=True):
         assert ids[first:last].tolist() == library.encode(text, add_special_tokens=False).ids
 
