@@ -62,6 +62,7 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", max_bytes: int
                 held, size = [], 0
     if held:
         yield _block(held, text)
+    pa.default_memory_pool().release_unused()  # the Python process outlives the task
 
 
 def _block(held: list[pa.RecordBatch], text: str) -> Block:
