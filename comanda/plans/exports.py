@@ -106,13 +106,17 @@ def write_by_vendor(orders: DataFrame, start, end, path: str,
         return spark.createDataFrame([], VENDOR_EXPORT_SCHEMA).select(*ORDER_COLUMNS, "label", "created_date")
     write_dataset(rows.hint("rebalance", "cafeteria"), path, partition_by=["cafeteria"],
                   max_records_per_file=max_rows_per_file)
-    back = read_dataset(spark, path, VENDOR_EXPORT_SCHEMA)
-    return back.select(*ORDER_COLUMNS, "label", "created_date")
+    return read_vendor_export(spark, path).select(*ORDER_COLUMNS, "label", "created_date")
 
 
 def read_vendor_export(spark: SparkSession, path: str) -> DataFrame:
-    """Reads every part of a by-vendor export together with its key."""
-    return read_dataset(spark, path, VENDOR_EXPORT_SCHEMA)
+    """Reads every part of a by-vendor export together with its key.
+
+    Spark stores the partitions of an empty and of a missing key alike; the export
+    holds no order without a vendor, so such a partition is that of vendor ``''``.
+    """
+    back = read_dataset(spark, path, VENDOR_EXPORT_SCHEMA)
+    return back.withColumn("cafeteria", F.coalesce("cafeteria", F.lit("")))
 
 
 def rewrite_relabel(export: DataFrame, vendors: DataFrame, since, source_path: str, target_path: str,
@@ -125,7 +129,7 @@ def rewrite_relabel(export: DataFrame, vendors: DataFrame, since, source_path: s
     keep their text. The id stays in column ``cafeteria``. The target may not
     overlap the source, since the source is read lazily while the target is written.
     """
-    if path_overlaps(source_path, target_path):
+    if path_overlaps(export.sparkSession, source_path, target_path):
         raise ValueError(f"target {target_path!r} overlaps source {source_path!r}")
     names = latest_per_key(
         vendors, F.col("id").try_cast("bigint"), ["nombre"],
@@ -144,7 +148,8 @@ def rewrite_relabel(export: DataFrame, vendors: DataFrame, since, source_path: s
         [f for f in export.schema.fields] + [T.StructField("partition_name", T.StringType())]
     )
     back = read_or_empty(export.sparkSession, target_path, schema)
-    return back.select("partition_name", "cafeteria", "id_orden", "created_date")
+    return back.select(F.coalesce("partition_name", F.lit("")).alias("partition_name"),
+                       "cafeteria", "id_orden", "created_date")
 
 
 def column_width_profile(export_rows: DataFrame, key: str = "cafeteria") -> DataFrame:

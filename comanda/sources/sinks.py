@@ -16,17 +16,21 @@ from pyspark.sql import types as T
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for job output: the session's checkpoint directory.
+    """The cluster's shared folder for job output: the session's checkpoint directory, else its warehouse folder."""
+    checkpoints = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return choose_work_dir(spark.sparkContext.master, checkpoints, spark.conf.get("spark.sql.warehouse.dir"))
 
-    Falls back to the session's warehouse folder, the other location a cluster
-    names for shared tables; no machine-local temporary folder is ever invented.
+
+def choose_work_dir(master: str, checkpoints: str | None, warehouse: str) -> str:
+    """``checkpoints``, or where it is unset ``warehouse``.
+
+    On a cluster, a warehouse on the local disk (Spark's default) is an error: every
+    executor would write to its own disk, and later reads would miss those files.
     """
-    found = (
-        spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    return found.rstrip("/")
+    on_one_machine = master == "local" or master.startswith("local[")
+    if not checkpoints and not on_one_machine and warehouse.startswith(("file:", "/", "spark-warehouse")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return (checkpoints or warehouse).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
@@ -90,9 +94,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return read_dataset(spark, path, schema, fmt)
 
 
-def path_overlaps(a: str, b: str) -> bool:
-    """True when one location lies inside the other (or they are the same)."""
-    a_, b_ = a.rstrip("/") + "/", b.rstrip("/") + "/"
+def path_overlaps(spark: SparkSession, a: str, b: str) -> bool:
+    """True when one location lies inside the other (or they are the same), however each is written."""
+
+    def qualified(path: str) -> str:
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        uri = fs.makeQualified(jvm_path).toUri().normalize()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath().rstrip('/')}/"
+
+    a_, b_ = qualified(a), qualified(b)
     return a_.startswith(b_) or b_.startswith(a_)
 
 
