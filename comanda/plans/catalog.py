@@ -39,7 +39,7 @@ def product_stats(typed: DataFrame) -> DataFrame:
 
 def option_width(ingredients: DataFrame, column: str = "opciones") -> int:
     """The longest option list (null counts as 0): one number brought to the driver."""
-    row = ingredients.agg(F.max(F.coalesce(F.size(column), F.lit(0))).alias("w")).first()
+    row = ingredients.agg(F.max(F.coalesce(F.array_size(column), F.lit(0))).alias("w")).first()
     return int(row["w"] or 0) if row else 0
 
 

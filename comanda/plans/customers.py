@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.duckdb_sql import COMPLETED_ORDERS_TYPED_SQL, COMPLETED_SQL, order_timestamp_sql
 from comanda.functions.parsing import SUM_TYPE, period, phone_key
+from comanda.operators.components import connected_components
 from comanda.operators.orders import completed_distinct, distinct_orders, with_amounts, with_times
 from comanda.operators.lookups import hot_keys, join_hot_split
 from comanda.operators.ranks import range_partitioned
@@ -132,22 +133,17 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
 def orphan_customer_orders(orders: DataFrame, app_users: DataFrame) -> DataFrame:
     """Per month: all orders (exact repeats once) and those whose document is not a registered app user.
 
-    Orders without a document are orphans outright and never enter the join, so
-    their shared null key cannot pile into one task.
+    Orders are counted per month and document before the join, so a busy customer,
+    or all orders without a document, enter it as one row a month.
     """
-    rows = with_times(distinct_orders(orders, "fecha_creacion", "documento_cliente")).where(F.col("created_date").isNotNull()).select(
-        period("created_date").alias("period"), _customer().alias("doc")
-    )
-    has_doc = F.col("doc").isNotNull() & (F.col("doc") != "")
-    users = app_users.select(F.trim("documento").alias("doc")).where(F.col("doc").isNotNull()).distinct()
-    users = users.withColumn("_known", F.lit(True))
-    matched = rows.where(has_doc).join(users, "doc", "left").select(
-        "period", F.col("_known").isNull().alias("orphan")
-    )
-    undocumented = rows.where(~has_doc | F.col("doc").isNull()).select("period", F.lit(True).alias("orphan"))
-    return matched.unionByName(undocumented).groupBy("period").agg(
-        F.count(F.lit(1)).alias("orders"), F.count_if("orphan").alias("orphans")
+    rows = with_times(distinct_orders(orders, "fecha_creacion", "documento_cliente")).where(F.col("created_date").isNotNull())
+    per_doc = rows.groupBy(period("created_date").alias("period"), _customer().alias("doc")).agg(
+        F.count(F.lit(1)).alias("n")
     )
+    users = app_users.select(F.trim("documento").alias("doc")).where(F.col("doc") != "").distinct()
+    matched = per_doc.join(users.withColumn("_known", F.lit(True)), "doc", "left")
+    orphaned = F.when(F.col("_known").isNull(), F.col("n")).otherwise(0)
+    return matched.groupBy("period").agg(F.sum("n").alias("orders"), F.sum(orphaned).alias("orphans"))
 
 
 def _documents_and_phones(orders: DataFrame, app_users: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -162,35 +158,21 @@ def _documents_and_phones(orders: DataFrame, app_users: DataFrame) -> tuple[Data
 def customer_identity_resolution(orders: DataFrame, app_users: DataFrame) -> DataFrame:
     """Links customer documents that share a phone number (last ten digits) into one person.
 
-    Connected components of the document-phone graph by minimum-label
-    propagation: each round, every phone takes the least label of its documents
-    and every document the least label of its phones. Both steps are combinable
-    aggregates, so a phone shared by thousands of documents is reduced in each task
-    before the shuffle; handing a busy phone's label back to its documents, and a
-    large person's size to its documents, joins those few hot keys by broadcast
-    (:func:`join_hot_split`) so they never gather in one task. Labels are stored in shared storage every round; the loop
-    ends when a round changes nothing (labels only ever decrease, so it always ends,
-    after at most as many rounds as the widest component's diameter). ``person`` is the least document of the
-    component and ``size`` its number of documents.
+    Every document is linked with the least document of each of its phones, and
+    persons are the connected components of these links; their number of rounds grows
+    with the logarithm of the longest chain. Handing a busy phone's least document to
+    its documents, and a large person's size to its documents, joins those few hot
+    keys by broadcast (:func:`join_hot_split`), so they never gather in one task.
+    ``person`` is the least document of the component and ``size`` its number of documents.
     """
     nodes, edges = _documents_and_phones(orders, app_users)
     edges = materialize(edges, "identity-edges")
     busy_phones = materialize(hot_keys(edges, "phone"), "identity-busy-phones")
-    labels = materialize(nodes.select("doc", F.col("doc").alias("label")), "identity-labels")
-    while True:
-        phone_label = edges.join(labels, "doc").groupBy("phone").agg(F.min("label").alias("plabel"))
-        offered = join_hot_split(edges, phone_label, "phone", busy_phones).groupBy("doc").agg(
-            F.min("plabel").alias("offer")
-        )
-        updated = labels.join(offered, "doc", "left").select(
-            "doc", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        updated = materialize(updated, "identity-labels")
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+    least = edges.groupBy("phone").agg(F.min("doc").alias("least"))
+    links = join_hot_split(edges, least, "phone", busy_phones).select(F.col("doc").alias("a"), F.col("least").alias("b"))
+    alone = nodes.select(F.col("doc").alias("a"), F.col("doc").alias("b"))
+    persons = connected_components(materialize(links.union(alone), "identity-links"))
+    labels = materialize(persons.select(F.col("node").alias("doc"), F.col("component").alias("label")), "identity-labels")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     big = materialize(hot_keys(labels, "label"), "identity-large-persons")
     return join_hot_split(labels, sizes, "label", big).select(

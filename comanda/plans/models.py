@@ -188,15 +188,43 @@ def _tokens(df: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
+def _vendors_at_institutions(orders: DataFrame, canon: DataFrame) -> DataFrame:
+    """Institutions of the orders without vendor id and code, with the vendor at their site.
+
+    A vendor's name ends in its site (``Maíz Urbano - Aurora``). An institution is at a site
+    when its name holds all words of it (``Colegio Aurora``); of several sites, the one with
+    the most words counts. Where several vendors share it, the method is ``ambiguous_site``
+    and no vendor is named. Orders without an institution, or at no vendor's site, stay unmatched.
+    """
+    named = orders.where(F.col("cafeteria").isNull() & F.col("cafeteria_id").isNull()).groupBy(
+        F.col("institucion").alias("raw_value")).agg(F.count(F.lit(1)).alias("orders"))
+    sites = canon.select("vendor_id", F.regexp_extract("vendor_name", r"\s-\s+([^-]+)$", 1).alias("site"))
+    words = _tokens(sites, "vendor_id", "site")
+    lengths = words.groupBy("vendor_id").agg(F.count(F.lit(1)).alias("words"))
+    held = _tokens(named, "raw_value", "raw_value").join(sized_for_broadcast(words), "token").groupBy(
+        "raw_value", "vendor_id").agg(F.count(F.lit(1)).alias("held"))
+    there = held.join(sized_for_broadcast(lengths), "vendor_id").where("held = words")
+    there = there.groupBy("raw_value", "words").agg(F.count(F.lit(1)).alias("vendors"), F.min("vendor_id").alias("least"))
+    best = there.groupBy("raw_value").agg(F.max(F.struct("words", "vendors", "least")).alias("best"))
+    found = named.join(best, "raw_value", "left").withColumn(
+        "vendor_id", F.when(F.col("best.vendors") == 1, F.col("best.least")))
+    return found.join(canon, "vendor_id", "left").select(
+        F.lit("orders.institucion").alias("source"), "raw_value", "vendor_id", "vendor_name",
+        F.when(F.col("best.vendors") == 1, "site").when(F.col("best.vendors") > 1, "ambiguous_site").alias("method"),
+        F.when(F.col("vendor_id").isNotNull(), 1.0).alias("score"), "orders",
+    )
+
+
 def vendor_name_matching(orders: DataFrame, vendors: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Resolves vendor references that lack a usable id to canonical vendors.
 
-    Two kinds of reference: orders whose vendor id is missing but which carry a
-    vendor code (``caf-07`` is vendor 7), and every vendor name variant in the
-    vendor table (re-registrations, case and spacing variants). Codes resolve by
-    number; names resolve by token-set similarity (Jaccard over name words
-    without accents or stopwords) to the canonical name of each vendor (its
-    latest registration), keeping the best match at or above ``min_score``.
+    Three kinds of reference: orders whose vendor id is missing but which carry a
+    vendor code (``caf-07`` is vendor 7), orders with neither but with an institution,
+    and every vendor name variant in the vendor table (re-registrations, case and
+    spacing variants). Codes resolve by number; institutions by site
+    (:func:`_vendors_at_institutions`); names resolve by token-set similarity (Jaccard
+    over name words without accents or stopwords) to the canonical name of each vendor
+    (its latest registration), keeping the best match at or above ``min_score``.
     Candidates come from an equi-join on shared tokens, so each reference meets
     only vendors that share a word with it.
     """
@@ -219,10 +247,10 @@ def vendor_name_matching(orders: DataFrame, vendors: DataFrame, min_score: float
     c_tokens = _tokens(canon, "vendor_id", "vendor_name")
     q_size = q_tokens.groupBy("raw_value").agg(F.count(F.lit(1)).alias("_qn"))
     c_size = c_tokens.groupBy("vendor_id").agg(F.count(F.lit(1)).alias("_cn"))
-    shared = q_tokens.join(F.broadcast(c_tokens), "token").groupBy("raw_value", "vendor_id").agg(
+    shared = q_tokens.join(sized_for_broadcast(c_tokens), "token").groupBy("raw_value", "vendor_id").agg(
         F.count(F.lit(1)).alias("_shared")
     )
-    scored = shared.join(q_size, "raw_value").join(F.broadcast(c_size), "vendor_id").withColumn(
+    scored = shared.join(q_size, "raw_value").join(sized_for_broadcast(c_size), "vendor_id").withColumn(
         "score", F.col("_shared") / (F.col("_qn") + F.col("_cn") - F.col("_shared"))
     )
     best = scored.groupBy("raw_value").agg(F.max_by(F.struct("vendor_id", "score"), F.struct("score", "vendor_id")).alias("_b"))
@@ -235,4 +263,4 @@ def vendor_name_matching(orders: DataFrame, vendors: DataFrame, min_score: float
         .when(F.col("vendor_id").isNotNull(), F.lit("token_similarity")).alias("method"),
         F.when(F.col("vendor_id").isNotNull(), F.col("score")).cast("double").alias("score"), "orders",
     )
-    return by_code.unionByName(by_name)
+    return by_code.unionByName(_vendors_at_institutions(orders, canon)).unionByName(by_name)

@@ -178,7 +178,8 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     n = partitions or shuffle_partitions(spark)
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     inside = ranged.sortWithinPartitions(*order).withColumn("_mono", F.monotonically_increasing_id())
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+    stored = spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true"
+    if stored:
         inside = materialize(inside, "sorted")
         ranged = inside
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -189,7 +190,8 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     numbered = inside.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_offset") + F.col("_mono") - first_in_part + 1).cast("bigint")
     )
-    return numbered.select(name, *df.columns).orderBy(name)
+    numbered = numbered.select(name, *df.columns)
+    return numbered.orderBy(name) if stored else numbered  # files may be read in another order
 
 
 # DuckDB restatements. ``:as_of`` is a DATE literal.

@@ -15,7 +15,7 @@ from comanda.functions.duckdb_sql import (
 )
 from comanda.functions.items import item_texts
 from comanda.functions.parsing import SUM_TYPE, is_cancelled, is_completed, money, name_key, period
-from comanda.operators.lookups import sized_for_broadcast
+from comanda.operators.lookups import hot_keys, join_hot_split, sized_for_broadcast
 from comanda.operators.ranks import exact_median
 from comanda.operators.orders import (
     completed_distinct, distinct_orders, in_month, with_amounts, with_fees, with_times, with_vendor,
@@ -204,11 +204,12 @@ def product_pairs(orders: DataFrame, min_orders: int = 2) -> DataFrame:
     de-duplicated array, bounded by the order's own size, whose pairs are generated
     in place; pair counts then combine map-side before the shuffle.
     """
-    lines = materialize(order_lines(orders).select("id_orden", "producto"), "order-products")
+    lines = materialize(order_lines(orders).select("id_orden", "producto").distinct(), "order-products")
     with_lines = lines.select("id_orden").distinct().count()
-    basket = lines.where(F.col("producto") != "").distinct()
+    basket = lines.where(F.col("producto") != "")
     frequent = basket.groupBy("producto").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
-    kept = basket.join(frequent.select("producto"), "producto")
+    popular = materialize(hot_keys(basket, "producto"), "popular-products")
+    kept = join_hot_split(basket, frequent.select("producto"), "producto", popular)
     sets = kept.groupBy("id_orden").agg(F.array_sort(F.collect_list("producto")).alias("items"))
     sets = sets.where(F.size("items") >= 2)
     n = F.size("items")
