@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 8 * 1024 * 1024  # text held at once by a task; one longer text is a block of its own
+BLOCK_BYTES = 2 * 1024 * 1024  # text held at once by a task; one longer text is a block of its own
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32  # only A-Z; every other byte stays
