@@ -232,9 +232,55 @@ def _families(sets: DataFrame) -> tuple[DataFrame, float]:
     return enough.join(family, enough["key"] == family["node"]).select("key", "size", F.col("component").alias("family")), length
 
 
+def _linked(table: pa.Table) -> pa.Table:
+    sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+    keys, group = link_sets(table["key"].to_numpy(), sets)
+    return pa.table({"a": keys[keys != group], "b": group[keys != group]})
+
+
+def _split_families(docs: DataFrame, members: DataFrame, frequent) -> DataFrame:
+    """``members`` with each family that is too large for one task split into those that can hold similar sets.
+
+    Long texts share single shingles by chance, which strings them into one family. So its
+    shingles are dealt by their value into slices. Two sets that are similar as a whole are
+    similar in at least one slice, or their overlap would fall short in total. Each slice is joined
+    in a task of its own, every shingle being sent once, and what any slice links stays together.
+    """
+    sizes = members.groupBy("family").agg(F.sum("size").alias("total")).where(f"total > {GROUP_SHINGLES}")
+    sizes = materialize(sizes.select("family", F.ceil(F.col("total") / GROUP_SHINGLES).alias("slices")), "large-families")
+    if sizes.isEmpty():
+        return members
+    sizes = sized_for_broadcast(sizes)
+    large = materialize(members.join(sizes, "family").select("key", "family", "slices"), "large-family-members")
+
+    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            keys, families, counts = (block.rows.column(c).to_pylist() for c in ("key", "family", "slices"))
+            rows = []
+            for key, family, count, one in zip(keys, families, counts, shingle_sets(block, frequent.value), strict=True):
+                place = (one & ~_FREQUENT) % np.uint64(count)
+                order = np.argsort(place, kind="stable")
+                held, starts = np.unique(place[order], return_index=True)
+                rows += [(key, family, number, part.tobytes()) for number, part in
+                         zip(held.tolist(), np.split(one[order], starts[1:]), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)],
+                ["key", "family", "slice", "shingles"])
+
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    slices = docs.join(sized_for_broadcast(large), "key").mapInArrow(
+        sliced, "key long, family long, slice long, shingles binary")
+    links = materialize(slices.groupBy("family", "slice").applyInArrow(_linked, "a long, b long"), "slice-links")
+    found = connected_components(links).select(F.col("node").alias("key"), F.col("component").alias("family"))
+    others = members.join(sizes, "family", "left_anti").select("key", "size", "family")
+    split = members.drop("family").join(found, "key").select("key", "size", "family")
+    return materialize(others.union(split), "split-families")
+
+
 def _large_links(docs: DataFrame, families: DataFrame, limit: int, frequent) -> DataFrame:
     """Links among sets that are larger than ``limit`` or may be similar to such a one."""
     members = materialize(families.where(f"size >= {shared_at_least(limit + 1)}"), "families")
+    members = _split_families(docs, members, frequent)
     sizes = members.groupBy("family").agg(F.sum("size").alias("total"))
     tasks = max(1, int((sizes.agg(F.sum("total")).first()[0] or 0) // GROUP_SHINGLES) * 2)
     # Small families share a task. A large one is cut into parts, and each pair of parts is a task.
@@ -254,14 +300,9 @@ def _large_links(docs: DataFrame, families: DataFrame, limit: int, frequent) ->
             yield pa.RecordBatch.from_arrays(
                 [block.rows.column("key"), block.rows.column("tasks"), sets], ["key", "tasks", "shingles"])
 
-    def linked(table: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-        keys, group = link_sets(table["key"].to_numpy(), sets)
-        return pa.table({"a": keys[keys != group], "b": group[keys != group]})
-
     schema = f"key long, tasks {texts.schema['tasks'].dataType.simpleString()}, shingles binary"
     dealt = texts.mapInArrow(with_sets, schema).select("key", "shingles", F.explode("tasks").alias("task"))
-    return dealt.groupBy("task").applyInArrow(linked, "a long, b long")
+    return dealt.groupBy("task").applyInArrow(_linked, "a long, b long")
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

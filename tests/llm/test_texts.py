@@ -197,3 +197,9 @@ def test_empty_tables_give_no_rows(spark, docs):
                    near_duplicates.near_duplicate_groups(none), repeated_passages.remove_repeated(none),
                    decontamination.benchmark_spans(none, benchmark), license_scan.scan_licenses(none)):
         assert result.count() == 0
+
+
+def test_near_duplicates_in_families_too_large_for_a_task(docs, texts, monkeypatch):
+    whole = {tuple(r) for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    monkeypatch.setattr(near_duplicates, "GROUP_SHINGLES", 300)
+    assert {tuple(r) for r in near_duplicates.near_duplicate_groups(docs).collect()} == whole
