@@ -4,7 +4,8 @@ Texts are read through overlapping windows a little longer than a notice. A wind
 notice that share most of their five-word shingles agree in at least one band of MinHash
 values almost surely: with 40 bands of 2, one in a million is missed at the least
 similarity that a match can have. Notices retrieved so are then checked exactly: at least
-four fifths of a notice's shingles must stand in the window.
+four fifths of a notice's shingles must stand in the window. A notice of fewer than five
+words is one shingle of its own length and must stand in the text word for word.
 """
 
 from __future__ import annotations
@@ -24,8 +25,12 @@ BANDS, BAND_ROWS = 40, 2
 
 _WORD = byte_class([(0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)])  # after lower-casing A-Z
 
-# Public notices by which works name their licence, under its SPDX identifier.
-NOTICES: dict[str, list[str]] = {
+# Public notices by which works name their licence, under its SPDX identifier where there is one.
+_NOTICES: dict[str, list[str]] = {
+    "all-rights-reserved": [
+        "All rights reserved.", "Todos los derechos reservados.", "Alle Rechte vorbehalten.", "Tous droits réservés.",
+        "Tutti i diritti riservati.", "Todos os direitos reservados.",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "This project is licensed under the MIT License",
@@ -66,22 +71,53 @@ NOTICES: dict[str, list[str]] = {
                      "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
 
+# What follows "SPDX-License-Identifier:" in source files. A tag that goes on, such as GPL-2.0-or-later, also gives
+# the licence that it begins with.
+_TAGS: dict[str, list[str]] = {
+    "MIT": ["MIT", "Apache-2.0 OR MIT"],
+    "Apache-2.0": ["Apache-2.0", "MIT OR Apache-2.0"],
+    "GPL-2.0": ["GPL-2.0"],
+    "GPL-2.0-or-later": ["GPL-2.0-or-later"],
+    "GPL-3.0": ["GPL-3.0"],
+    "LGPL": ["LGPL-2.0", "LGPL-2.1", "LGPL-3.0"],
+    "AGPL-3.0": ["AGPL-3.0"],
+    "MPL-2.0": ["MPL-2.0"],
+    "BSD": ["BSD-2-Clause", "BSD-3-Clause", "0BSD"],
+    "ISC": ["ISC"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0-1.0"],
+    "CC-BY-4.0": ["CC-BY-4.0"],
+    "CC-BY-SA-4.0": ["CC-BY-SA-4.0"],
+    "CC-BY-NC-4.0": ["CC-BY-NC-4.0"],
+}
+
+NOTICES = {name: [*_NOTICES.get(name, []), *(f"SPDX-License-Identifier: {tag}" for tag in _TAGS.get(name, []))]
+           for name in _NOTICES | _TAGS}
+
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return split_words(LOWER[data], offsets, _WORD)
 
 
 class NoticeIndex:
-    """The shingles of some notices and, for each length of window, their MinHash bands."""
+    """The shingles of some notices and, for each length of window, their MinHash bands.
+
+    ``short`` has the notices of fewer than five words: by their length, the licences of each one's only shingle.
+    """
 
     def __init__(self, notices: Mapping[str, Sequence[str]]):
         self.names, self.shingles = [], []
+        self.short: dict[int, dict[int, set[str]]] = {}
         for name, texts in notices.items():
             for text in texts:
                 data = np.frombuffer(text.encode(), np.uint8)
                 words = _words(data, np.array([0, len(data)]))
-                if len(words.ids) < SHINGLE:
-                    raise ValueError(f"a notice needs at least {SHINGLE} words: {text!r}")
+                size = len(words.ids)
+                if not size:
+                    raise ValueError(f"a notice needs a word: {text!r}")
+                if size < SHINGLE:
+                    self.short.setdefault(size, {}).setdefault(int(shingle_hashes(words, size)[0]), set()).add(name)
+                    continue
                 self.names.append(name)
                 self.shingles.append(np.unique(shingle_hashes(words, SHINGLE)[:len(words.ids) - SHINGLE + 1]))
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]))
@@ -108,6 +144,14 @@ def find_notices(data: np.ndarray, offsets: np.ndarray, index: NoticeIndex) -> l
     shingles, ends = shingle_hashes(words, SHINGLE)[at], np.cumsum(count)
     known = np.append(0, np.cumsum(np.isin(shingles, index.known)))
     found = []
+    for size, short in index.short.items():
+        each = shingle_hashes(words, size)
+        places = np.flatnonzero(np.isin(each, np.array(list(short), np.uint64)))
+        text = np.searchsorted(words.first, places, side="right") - 1
+        for place, k in zip(places.tolist(), text.tolist(), strict=True):
+            if place + size <= words.first[k + 1]:  # the last shingles of a text run into the next text
+                found += [(k, name, int(words.starts[place] - offsets[k]), int(words.ends[place + size - 1] - offsets[k]), 1.0)
+                          for name in short[int(each[place])]]
     for size, notices in index.by_size.items():
         # A stretch as long as the notice lies wholly in one of the windows.
         step = size // 4 + 1
@@ -150,8 +194,8 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] | None =
     """A row per notice found: ``key``, ``license``, ``start`` and ``end`` (bytes of the text) and ``contained``.
 
     Words are letters, digits and non-ASCII characters, A-Z lower-cased, so line breaks
-    and punctuation don't matter. ``notices`` maps names to texts of at least five
-    words. A null, empty or notice-free text gives no row; repeated rows give theirs
+    and punctuation don't matter. ``notices`` maps names to texts of at least one
+    word. A null, empty or notice-free text gives no row; repeated rows give theirs
     each; other columns are ignored.
     """
     index = docs.sparkSession.sparkContext.broadcast(NoticeIndex(NOTICES if notices is None else notices))

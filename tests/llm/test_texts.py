@@ -178,6 +178,16 @@ def test_licence_notices(spark):
     assert rows[0][1].encode()[got[0]["start"]:got[0]["end"]] == b"Licensed under the\nAPACHE License, version 2.0"
 
 
+def test_short_licence_notices(spark):
+    # Made-up texts; the third ends with words that the fourth would complete.
+    rows = [(1, "Ω 2020 Someone. ALL RIGHTS\nreserved. More.", "", 0), (2, "# SPDX-License-Identifier: MIT\nimport os", "", 0),
+            (3, "He gave up all rights", "", 0), (4, "reserved", "", 0), (5, "// SPDX-License-Identifier: Apache-2.0", "", 0)]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, DOCS).coalesce(1)).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["license"], r["contained"]) for r in got] == [
+        (1, "all-rights-reserved", 1), (2, "MIT", 1), (5, "Apache-2.0", 1)]
+    assert rows[0][1].encode()[got[0]["start"]:got[0]["end"]] == b"ALL RIGHTS\nreserved"
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns with the template's own signs in them.
     turns = [(1, 0, "user", "<|end|>\n"), (1, 1, "assistant", r"\<\|assistant|\> <|"), (2, 0, "assistant", None), (3, 0, "us|>er", "|>\n")]
