@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.llm.pretokens import tokenizer_file
@@ -193,6 +193,11 @@ def _improved(words: DataFrame, pieces: list[bytes], model: PieceModel) -> Piece
     return PieceModel(pieces, model.languages, sums / sums.sum(axis=0))
 
 
+def has_letter(text: str = "text") -> Column:
+    """Whether a text has a letter of any script; a null text has none."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the probability of that language among those known.
 
@@ -221,8 +226,7 @@ def identify(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFram
     docs = docs.drop("lang_pred", "score")
     columns = docs.columns
     schema = docs.schema.add("lang_pred", "string").add("score", "double")
-    lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    return docs.withColumn("_lettered", lettered).mapInArrow(predicted, schema)
+    return docs.withColumn("_lettered", has_letter(text)).mapInArrow(predicted, schema)
 
 
 def document_languages(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comanda.llm.decontamination import benchmark_spans, is_contaminated
 from comanda.llm.exact_dedup import drop_duplicates
-from comanda.llm.language_id import UNKNOWN, identify, read_pieces, train
+from comanda.llm.language_id import UNKNOWN, has_letter, identify, read_pieces, train
 from comanda.llm.near_duplicates import keep_one_of_each
 from comanda.llm.packing import pack_sequences
 from comanda.llm.pretokens import tokenizer_file
@@ -18,8 +18,13 @@ from comanda.sources.sinks import materialize
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents written in a language; those without any letter go. The labelled ones teach the model."""
+    """Documents written in a language, whichever it is; only those without any letter go.
+
+    The labelled ones teach the model. Without any there is no language to tell, and every text with a letter stays.
+    """
     model = train(docs, read_pieces(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    if not model.languages:
+        return docs.where(has_letter())
     return identify(docs, model).where(f"lang_pred <> '{UNKNOWN}'").select(docs.columns)
 
 

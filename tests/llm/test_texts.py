@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from comanda.llm import decontamination, exact_dedup, language_id, license_scan, near_duplicates, packing
 from comanda.llm import pretokens, repeated_passages, token_counts, token_store
 from comanda.llm.chat_format import conversation_digests
@@ -164,6 +165,13 @@ def test_languages_are_told_apart(spark):
     assert {r["lang_pred"] for r in language_id.identify(spark.createDataFrame(asked, DOCS), nothing).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("lang", [None, "en"])
+def test_only_texts_without_a_letter_have_no_language(spark, lang):
+    rows = [(1, "they walked through the old town", lang, 6), (2, "12 !", None, 2), (3, None, None, 0), (4, "la ciudad vieja", None, 3)]
+    left = corpus_pipeline.in_a_language(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(map(tuple, left.collect())) == [rows[0], rows[3]]
+
+
 def test_word_probability_sums_over_all_cuts():
     model = language_id.PieceModel([b"a", b"b", b"ab", b"ba"], ["x"], np.array([[0.4], [0.3], [0.2], [0.1]]))
     assert np.exp(model.word_scores([b"aba"])[0, 0]) == pytest.approx(0.4 * 0.3 * 0.4 + 0.2 * 0.4 + 0.4 * 0.1)
