@@ -93,24 +93,26 @@ def link_sets(keys: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.
     """The similar sets among ``sets``, each key with the first key of its connected group.
 
     Goes from set to similar set, scanning the inverted lists of one set's shingles to
-    count its overlap with all sets not reached so far. Lists are rebuilt without the
-    reached sets whenever these are half of the rest.
+    count its overlap with all sets not reached so far. Reached sets are taken out of the
+    lists whenever they are half of the rest. A list that then holds a single set stays:
+    reached sets that still wait for their scan may share its shingle.
     """
     size = np.array([len(s) for s in sets], np.int64)
     group = np.full(len(sets), -1)
     live = np.arange(len(sets))
     reached_since = 0
-
-    def inverted(live: np.ndarray):
-        flat = np.concatenate([sets[k] for k in live])
-        owner = np.repeat(np.arange(len(live)), size[live])
-        order = np.argsort(flat, kind="stable")
-        values, starts = np.unique(flat[order], return_index=True)
-        ends = np.append(starts[1:], len(flat))
-        many = ends - starts > 1
-        return values[many], starts[many], ends[many], owner[order]
-
-    lists = inverted(live) if len(live) else None
+    flat = np.concatenate([np.zeros(0, np.uint64), *sets])
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], np.repeat(live, size)[order]
+    holders = np.unique(flat, return_counts=True)[1]
+    shared = np.repeat(holders > 1, holders)
+    flat, owner = flat[shared], owner[shared]
+
+    def inverted():
+        values, starts = np.unique(flat, return_index=True)
+        return values, starts, np.append(starts[1:], len(flat)), np.searchsorted(live, owner)
+
+    lists = inverted()
     for seed in range(len(sets)):
         if group[seed] >= 0:
             continue
@@ -133,8 +135,9 @@ def link_sets(keys: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.
             queue.extend(similar.tolist())
             reached_since += len(similar)
             if 2 * reached_since > len(live) > 64:
-                live = np.flatnonzero(group < 0)
-                lists, reached_since = (inverted(live) if len(live) else (np.zeros(0),) * 4), 0
+                left = group[owner] < 0
+                live, flat, owner = np.flatnonzero(group < 0), flat[left], owner[left]
+                lists, reached_since = inverted(), 0
     return keys, keys[group]
 
 

@@ -123,6 +123,22 @@ def test_near_duplicates(docs, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_copies_of_edited_copies_are_linked():
+    rng = random.Random(3)
+    sets = [set(range(100))]
+    while len(sets) < 300:  # each has nine of a hundred shingles changed against an earlier one
+        sets.append(set(rng.sample(sorted(rng.choice(sets)), 91)) | set(rng.sample(range(10**6), 9)))
+    sets += [set(rng.sample(range(10**6), 100)) for _ in range(20)]
+    rng.shuffle(sets)
+    group = list(range(len(sets)))
+    for a, b in [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]:
+        group = [group[b] if g == group[a] else g for g in group]
+    keys, found = near_duplicates.link_sets(np.arange(len(sets)), [np.array(sorted(s), np.uint64) for s in sets])
+    assert keys.tolist() == list(range(len(sets)))
+    assert found.tolist() == [group.index(g) for g in group]
+    assert len(set(group)) == 21
+
+
 def test_benchmark_passages(spark, docs, texts):
     words = {i: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t)) for i, t in texts.items()}
     items = [("b", " ".join(words[12][:20])), ("a", texts[10]), ("c", "!"), (None, None), ("short", " ".join(words[15][:2]))]
