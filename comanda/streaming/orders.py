@@ -4,10 +4,13 @@ Orders are read as a file stream (new snapshot files are picked up in arrival
 order) and every query keeps its progress and state in a checkpoint folder, so a
 stopped query restarts where it left off without losing or doubling orders.
 
-* Repeated order ids are dropped with ``dropDuplicatesWithinWatermark``: the
-  state remembers an id until the event-time watermark passes it. Orders arrive
-  up to 45 days late, so the watermark trails the newest order by 46 days and no
-  promised late order is ever discarded as too late.
+* What was read before is remembered in a ledger: the query's state, hashed over all
+  tasks, kept on their disks and saved with the checkpoint once per batch. The settlement
+  remembers a digest of each whole row, so only exact repeats are dropped; the clean
+  order table remembers order ids. Neither has a watermark: no order comes too late, and
+  a date typed far in the future moves nothing.
+* Hourly counts close their windows behind a watermark 46 days behind the newest order.
+  There repeated order ids are dropped within that span.
 * Results reach storage through ``foreachBatch``, which writes micro-batch ``n``
   to its own folder ``batch_id=n`` and replaces it if the batch is replayed after
   a failure: each batch lands exactly once.
@@ -33,6 +36,10 @@ from comanda.sources.sinks import is_file, path_exists, read_or_empty
 # Orders arrive at most 45 days after later-created ones; the watermark allows one day more.
 LATENESS = "46 days"
 
+# State that grows with all orders lies on the executors' disks, not in their memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -66,7 +73,13 @@ def with_event_time(orders: DataFrame) -> DataFrame:
     return rows.withColumn("event_time", wall_clock_instant(F.col("created_at")))
 
 
-def first_copies(orders: DataFrame) -> DataFrame:
+def new_rows(orders: DataFrame) -> DataFrame:
+    """Drops rows equal in every column to one read before, however long ago."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*orders.columns)), 256))  # JSON leaves nulls out, so they differ from ''
+    return orders.withColumn("_row", digest).dropDuplicates(["_row"]).drop("_row")
+
+
+def recent_copies(orders: DataFrame) -> DataFrame:
     """Drops rows repeating an order id already seen, within the lateness bound."""
     return with_event_time(orders).withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["id_orden"])
 
@@ -80,13 +93,19 @@ def batch_writer(table_path: str):
 
 def run_to_end(stream: DataFrame, output_mode: str, table_path: str, checkpoint: str):
     """Runs a streaming query over everything available now, then stops. Returns the query."""
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(batch_writer(table_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    spark = stream.sparkSession
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:  # a query keeps the settings that it starts with
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(batch_writer(table_path))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     return query
 
@@ -105,8 +124,9 @@ def latest_rows(spark: SparkSession, table_path: str, schema: T.StructType, keys
 # --- settlement -------------------------------------------------------------------------------
 
 def settlement_updates(orders_stream: DataFrame) -> DataFrame:
-    """Per (month, vendor) settlement sums of completed, first-seen orders, updated as orders arrive."""
-    rows = first_copies(orders_stream.where(is_completed("orden_completada") & F.col("cafeteria").isNotNull()))
+    """Per (month, vendor) settlement sums of completed orders, each different row once, updated as they arrive."""
+    rows = new_rows(orders_stream.where(is_completed("orden_completada") & F.col("cafeteria").isNotNull()))
+    rows = rows.withColumn("created_at", order_timestamp("fecha_creacion")).where(F.col("created_at").isNotNull())
     rows = with_fees(rows).withColumn("period", period(F.to_date("created_at")))
     sums = [F.coalesce(F.sum("monto_value"), F.lit(0)).cast(SUM_TYPE).alias("gross"),
             F.coalesce(F.sum("tasa_value"), F.lit(0)).cast(SUM_TYPE).alias("service_fee")]
@@ -130,8 +150,9 @@ def streaming_vendor_settlement(spark: SparkSession, orders_path: str, work_dir:
     """Keeps per-vendor monthly settlement totals current over the order stream.
 
     An update-mode aggregation: each micro-batch writes the (month, vendor) rows
-    its orders changed, late orders included; the table read back keeps each
-    row's latest version. Rerunning with the same ``work_dir`` resumes from the
+    its orders changed, however late these are; the table read back keeps each
+    row's latest version. Rows that share an order id but differ all count, as in
+    the batch report. Rerunning with the same ``work_dir`` resumes from the
     checkpoint.
     """
     stream = settlement_updates(order_stream(spark, orders_path, max_files_per_trigger))
@@ -169,7 +190,7 @@ def streaming_hourly_orders(spark: SparkSession, orders_path: str, work_dir: str
     can still change it. When the available input is exhausted, the windows still
     open are final too; they are computed from the same input in one batch pass.
     """
-    stream = _hourly(first_copies(_completed_vendor_rows(order_stream(spark, orders_path, max_files_per_trigger))))
+    stream = _hourly(recent_copies(_completed_vendor_rows(order_stream(spark, orders_path, max_files_per_trigger))))
     table = f"{work_dir}/table"
     run_to_end(stream, "append", table, f"{work_dir}/checkpoint")
     closed = read_or_empty(spark, table, HOURLY_SCHEMA)
@@ -205,7 +226,8 @@ def streaming_completed_orders_sink(spark: SparkSession, orders_path: str, work_
     """
     raw = order_stream(spark, orders_path, max_files_per_trigger).where(is_completed("orden_completada"))
     bad = raw.where(~_readable(raw))
-    good = first_copies(raw.where(_readable(raw)))
+    good = raw.where(_readable(raw)).dropDuplicates(["id_orden"])
+    good = good.withColumn("created_at", order_timestamp("fecha_creacion"))
     clean = with_fees(good).select(
         "id_orden", "created_at", F.col("monto_value").alias("monto"), F.col("tasa_value").alias("tasa"),
         "vendor_net", "platform_net",

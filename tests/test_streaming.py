@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from comanda.operators.orders import completed_distinct, with_fees, with_times
 from comanda.plans import settlement as S
+from comanda.sources.schemas import ORDERS
 from comanda.streaming import orders as ST
 from comanda.sources.tables import read_table
 
@@ -47,6 +49,33 @@ def test_settlement_stream_equals_history_across_restart(spark, small_dir, tmp_p
     assert _rows(got.select(*want.columns)) == _rows(want)
 
 
+def test_settlement_stream_counts_rows_that_share_an_id(spark, odd_dir, tmp_path):
+    live, work = tmp_path / "live", str(tmp_path / "work")
+    paths = _split(odd_dir, str(tmp_path / "staged"), 5)
+    live.mkdir()
+    future = pq.read_table(paths[0]).slice(0, 1).to_pylist()[0] | {  # made up: a date typed wrongly
+        "fecha_creacion": "2099-01-01T10:00:00", "orden_completada": "Completada", "cafeteria": "1"}
+    pq.write_table(pa.Table.from_pylist([future], pq.read_schema(paths[0])), live / "a.parquet")
+    ST.streaming_vendor_settlement(spark, str(live), work)
+    for p in paths[:3]:
+        os.link(p, live / os.path.basename(p))
+    ST.streaming_vendor_settlement(spark, str(live), work, max_files_per_trigger=2)
+    for p in [*paths[3:], paths[0]]:  # the first file once more under another name: all of it repeats
+        os.link(p, live / f"late-{os.path.basename(p)}")
+    got = ST.streaming_vendor_settlement(spark, str(live), work, max_files_per_trigger=1)
+    want = S.vendor_settlement_history(spark.read.schema(ORDERS).parquet(str(live)))
+    assert _rows(got.select(*want.columns)) == _rows(want) and want.where("period = '2099-01'").count() == 1
+
+
+def test_no_completed_order_is_too_late_for_the_clean_table(spark, tmp_path):
+    source = str(tmp_path / "orders")
+    for n, day in enumerate(["2099-01-01", "2024-05-01", "2023-01-01", "2024-05-01"]):  # made-up orders
+        row = {"id_orden": f"o{n % 3}", "fecha_creacion": f"{day}T10:00:00", "orden_completada": "Completada", "monto": "1"}
+        spark.createDataFrame([tuple(row.get(f.name) for f in ORDERS.fields)], ORDERS).coalesce(1).write.mode("append").parquet(source)
+    got = ST.streaming_completed_orders_sink(spark, source, str(tmp_path / "work"), 1)
+    assert sorted(r["id_orden"] for r in got.collect()) == ["o0", "o1", "o2"]
+
+
 def test_hourly_stream_equals_batch(spark, small_dir, tmp_path):
     got = ST.streaming_hourly_orders(spark, os.path.join(small_dir, "ordenes.parquet"), str(tmp_path / "w"))
     orders = read_table(spark, small_dir, "ordenes")
