@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from comanda.sources.sinks import materialize
 
@@ -42,13 +43,13 @@ def range_partitioned(df: DataFrame, keys: list[str | Column], partitions: int |
     return ranged
 
 
-def exact_median(df: DataFrame, key: str, value: str, name: str = "median",
-                 partitions: int | None = None) -> DataFrame:
-    """Per non-null ``key``: the exact median of the non-null ``value`` (a double).
+def exact_quantiles(df: DataFrame, key: str, value: str, quantiles: dict[str, float],
+                    partitions: int | None = None) -> DataFrame:
+    """Per non-null ``key``: exact quantiles of the non-null ``value`` (a double), by column name.
 
-    With an even count it is the mean of the two middle values. The second read
-    of the range shuffle keeps only the rows of the one or two partitions that
-    hold a group's middle ranks, and only those rows are numbered.
+    With ``n`` values in ascending order, quantile ``q`` lies at place ``1 + q * (n - 1)``,
+    interpolated between its neighbours. The second read of the range shuffle keeps only
+    the rows of the few partitions that hold a wanted rank, and only those are numbered.
     """
     rows = df.select(key, F.col(value).cast("double").alias("_v"))
     # Nulls are dropped after the partition number is assigned: a filter does not
@@ -64,18 +65,61 @@ def exact_median(df: DataFrame, key: str, value: str, name: str = "median",
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before"),
         F.sum("_c").over(Window.partitionBy(key)).alias("_n"),
     )
-    lo = F.floor((F.col("_n") - 1) / 2) + 1
-    hi = F.col("_n") - lo + 1
-    first, last = F.col("_before") + 1, F.col("_before") + F.col("_c")
-    targets = blocks.where(lo.between(first, last) | hi.between(first, last)).select(
-        key, "_part", "_before", lo.alias("_lo"), hi.alias("_hi")
-    )
-    # At most two target rows per group; adaptive execution broadcasts them when
-    # their measured size allows, without a separate counting job.
+
+    def place(q: float) -> Column:
+        return F.lit(float(q)) * (F.col("_n") - 1) + 1
+
+    ranks = F.array_distinct(F.array(*[end(place(q)) for q in quantiles.values() for end in (F.floor, F.ceil)]))
+    inside = F.filter(ranks, lambda r: (r > F.col("_before")) & (r <= F.col("_before") + F.col("_c")))
+    # A few rows per group; adaptive execution broadcasts them when their measured
+    # size allows, without a separate counting job.
+    targets = blocks.withColumn("_ranks", inside).where(F.size("_ranks") > 0).select(key, "_part", "_before", "_n", "_ranks")
     picked = ranged.join(targets, [key, "_part"])
-    inside = Window.partitionBy(key, "_part").orderBy("_v")
-    ranked = picked.withColumn("_r", F.row_number().over(inside) + F.col("_before")).where(
-        (F.col("_r") == F.col("_lo")) | (F.col("_r") == F.col("_hi"))
-    )
-    middle = (F.min_by("_v", "_r") + F.max_by("_v", "_r")) / 2
-    return ranked.groupBy(key).agg(middle.cast("double").alias(name))
+    within = Window.partitionBy(key, "_part").orderBy("_v")
+    ranked = picked.withColumn("_r", F.row_number().over(within) + F.col("_before")).where(F.array_contains("_ranks", F.col("_r")))
+    found = ranked.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct("_r", "_v"))).alias("_at"), F.first("_n").alias("_n"))
+
+    def between(q: float) -> Column:
+        low, high = F.col("_at")[F.floor(place(q))], F.col("_at")[F.ceil(place(q))]
+        return low + (high - low) * (place(q) - F.floor(place(q)))
+
+    return found.select(key, *[between(q).cast("double").alias(name) for name, q in quantiles.items()])
+
+
+def exact_median(df: DataFrame, key: str, value: str, name: str = "median",
+                 partitions: int | None = None) -> DataFrame:
+    """Per non-null ``key``: the exact median of the non-null ``value``, the mean of the middle two when even."""
+    return exact_quantiles(df, key, value, {name: 0.5}, partitions)
+
+
+def greatest_before(df: DataFrame, time: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``name``: the greatest ``value`` among all rows with a strictly smaller ``time``, a whole number.
+
+    Rows without a ``time`` get null and count for none. Rows are split into ranges of
+    ``time`` and stored; each range looks back within itself and takes over one value from
+    those before it. A time that very many rows share may span ranges, and they still
+    don't count for one another.
+    """
+    n = partitions or shuffle_partitions(df.sparkSession)
+    ranged = df.repartitionByRange(n, F.col(time), F.monotonically_increasing_id())
+    ranged = materialize(ranged.withColumn("_part", F.spark_partition_id()), "time-ranges")
+    dated = ranged.where(F.col(time).isNotNull())
+    ends = dated.groupBy("_part").agg(F.min(time).alias("_low"), F.max(time).alias("_high"))
+    tops = dated.join(F.broadcast(ends), "_part").groupBy("_part", "_low", "_high").agg(
+        F.max(value).alias("whole"), F.max(F.when(F.col(time) < F.col("_high"), F.col(value))).alias("below"))
+    ranges = sorted(tops.collect(), key=lambda r: r["_part"])  # one row per range
+    carried = []
+    for i, row in enumerate(ranges):
+        earlier = [r["whole"] for r in ranges[:i]]
+        smaller = [r["whole"] if r["_high"] < row["_low"] else r["below"] for r in ranges[:i]]
+        carried.append((row["_part"], row["_low"], *[max((v for v in vs if v is not None), default=None) for vs in (earlier, smaller)]))
+    kind = df.schema[value].dataType
+    carried = df.sparkSession.createDataFrame(carried, T.StructType([
+        T.StructField("_part", T.IntegerType()), T.StructField("_low", T.LongType()),
+        T.StructField("_earlier", kind), T.StructField("_smaller", kind)]))
+    counted = F.when(F.col(time).isNotNull(), F.col(value))  # a window takes null times for the earliest
+    inside = F.max(counted).over(Window.partitionBy("_part").orderBy(time).rangeBetween(Window.unboundedPreceding, -1))
+    carry = F.when(F.col(time) == F.col("_low"), F.col("_smaller")).otherwise(F.col("_earlier"))
+    seen = ranged.withColumn("_inside", inside).join(F.broadcast(carried), "_part", "left")
+    return seen.select(*df.columns, F.when(F.col(time).isNotNull(), F.greatest("_inside", carry)).alias(name))

@@ -66,4 +66,13 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "usuarios": STAFF_USERS,
 }
 
+# What happened to orders, in the order it was logged, and payouts to vendors for a month's orders.
+ORDER_EVENTS = T.StructType(
+    [T.StructField("id", T.LongType(), True)] + _text("id_orden", "evento", "registrado_en", "detalle")
+)
+PAYOUTS = T.StructType(
+    [T.StructField("id", T.LongType(), True)] + _text("cafeteria", "periodo", "fecha_pago", "estado", "referencia")
+)
+LOG_SCHEMAS: dict[str, T.StructType] = {"eventos_orden": ORDER_EVENTS, "pagos": PAYOUTS}
+
 ORDER_COLUMNS = [f.name for f in ORDERS.fields]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comanda.sources.schemas import TABLE_SCHEMAS
+from comanda.sources.schemas import LOG_SCHEMAS, TABLE_SCHEMAS
 
 EXTENSIONS = {"parquet": "parquet", "json": "json", "orc": "orc"}
 
@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parq
     ``limit`` bounds the scan for a preview; 0 or None reads every row.
     """
     reader = spark.read.format(fmt)
-    schema = TABLE_SCHEMAS.get(name)
+    schema = TABLE_SCHEMAS.get(name) or LOG_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.load(table_path(source_dir, name, fmt))

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["ordenes", "usuarios_app", "cafeterias", "productos", "ingredientes", "instituciones", "usuarios"]
+TABLES = ["ordenes", "usuarios_app", "cafeterias", "productos", "ingredientes", "instituciones", "usuarios", "eventos_orden", "pagos"]
 
 
 @pytest.fixture(scope="session")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import statistics
 
+import numpy as np
 import pytest
 
-from comanda.operators.ranks import exact_median
+from comanda.operators.ranks import exact_median, exact_quantiles, greatest_before
 
 
 def _rows():
@@ -43,3 +44,23 @@ def test_exact_median_without_exchange_reuse(spark):
     finally:
         spark.conf.set("spark.sql.exchange.reuse", "true")
     assert got == expected
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 9])
+def test_quantiles_are_interpolated(spark, partitions):
+    df = spark.createDataFrame(_rows(), "k string, v double")
+    wanted = {"low": 0.0, "p90": 0.9, "p99": 0.99, "high": 1.0}
+    got = {r["k"]: [r[name] for name in wanted] for r in exact_quantiles(df, "k", "v", wanted, partitions).collect()}
+    for key in {k for k, v in _rows() if k is not None and v is not None}:
+        values = [v for k, v in _rows() if k == key and v is not None]
+        assert got[key] == pytest.approx(np.quantile(values, list(wanted.values())).tolist())
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 9])
+def test_greatest_before_ignores_equal_times(spark, partitions):
+    # Made-up rows: a third share one time, others come in twos, and some lack time or value.
+    rows = [(None if i % 29 == 0 else 500 if i % 3 == 0 else i // 2 * 7 % 1000, None if i % 31 == 0 else i * 37 % 401, i) for i in range(600)]
+    df = spark.createDataFrame(rows, "t long, v int, i int")
+    got = {r["i"]: r["best"] for r in greatest_before(df, "t", "v", "best", partitions).collect()}
+    assert got == {i: None if t is None else max((v for u, v, _ in rows if u is not None and v is not None and u < t), default=None)
+                   for t, _, i in rows}
