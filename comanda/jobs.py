@@ -19,7 +19,9 @@ from comanda.operators import orders as order_ops
 from comanda.plans import batch as B
 from comanda.plans import catalog as C
 from comanda.plans import customers as CU
+from comanda.plans import prices as P
 from comanda.plans import quality as Q
+from comanda.plans import receipts as RC
 from comanda.plans import vendors as V
 from comanda.plans import exports as X
 from comanda.plans import models as M
@@ -28,7 +30,9 @@ from comanda.plans import reports as R
 from comanda.plans import search as SE
 from comanda.plans import settlement as S
 from comanda.plans import sketches as K
+from comanda.plans import statements as SM
 from comanda.streaming import orders as ST
+from comanda.sources import documents as D
 from comanda.sources.sinks import fresh_dir, read_or_empty, write_dataset
 from comanda.sources.tables import read_table, spread
 
@@ -89,6 +93,26 @@ def vendor_settlement_history(spark: SparkSession, source_dir: str) -> DataFrame
     return S.vendor_settlement_history(_orders(spark, source_dir))
 
 
+def vendor_payout_statement(spark: SparkSession, source_dir: str, titles: dict[str, str] | None = None,
+                            output_dir: str | None = None) -> DataFrame:
+    """Writes one statement file per vendor, with ``titles`` as its headings, and returns them all read back."""
+    out = output_dir or fresh_dir(spark, "statements")
+    tables = [read_table(spark, source_dir, name) for name in ("cafeterias", "pagos")]
+    SM.write_statements(SM.vendor_statements(_orders(spark, source_dir), *tables), out, titles)
+    return SM.read_statements(spark, out, titles)
+
+
+def settlement_outstanding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What payouts have covered and what vendors are still owed, per month and vendor."""
+    tables = [read_table(spark, source_dir, name) for name in ("eventos_orden", "pagos")]
+    return RC.settlement_outstanding(_orders(spark, source_dir), *tables)
+
+
+def late_order_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that reached the platform late, per vendor and month."""
+    return RC.late_order_report(_orders(spark, source_dir), read_table(spark, source_dir, "eventos_orden"))
+
+
 # --- order tables -----------------------------------------------------------------------------
 
 def order_fees(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -339,6 +363,11 @@ def fulfilment_time_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame
     return V.fulfilment_time_by_vendor(_orders(spark, source_dir))
 
 
+def fulfilment_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor: the minutes within which 90 and 99 of 100 orders were finished."""
+    return V.fulfilment_time_percentiles(_orders(spark, source_dir))
+
+
 def vendor_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per vendor and month: gross against the previous month."""
     return V.vendor_month_over_month(S.vendor_settlement_history(_orders(spark, source_dir)))
@@ -369,6 +398,11 @@ def ordered_products_out_of_stock(spark: SparkSession, source_dir: str, as_of: d
     return V.ordered_products_out_of_stock(_orders(spark, source_dir), read_table(spark, source_dir, "productos"), as_of)
 
 
+def item_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items charged below or above the vendor's catalog price, with the difference."""
+    return P.item_price_audit(_orders(spark, source_dir), read_table(spark, source_dir, "productos"))
+
+
 def unmatched_item_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Item names that match no catalog product."""
     return V.unmatched_item_names(_orders(spark, source_dir), read_table(spark, source_dir, "productos"))
@@ -391,6 +425,18 @@ def snapshot_ingest_validate(spark: SparkSession, source_dir: str, quarantine_di
     return Q.snapshot_ingest_validate(spark, source_dir, quarantine_dir or fresh_dir(spark, "quarantine"))
 
 
+def document_export_restore(spark: SparkSession, source_dir: str, export_dir: str | None = None,
+                            target_dir: str | None = None) -> DataFrame:
+    """Restores the typed tables from an export of items with differing keys; returns how often each field occurs.
+
+    Without ``export_dir`` the snapshot is exported first.
+    """
+    if export_dir is None:
+        export_dir = fresh_dir(spark, "document-export")
+        D.export_tables(spark, source_dir, export_dir)
+    return D.restore_tables(spark, export_dir, target_dir or fresh_dir(spark, "restored-tables"))
+
+
 def scan_limit_count(spark: SparkSession, source_dir: str, table: str = "ordenes", n: int | None = 1000) -> DataFrame:
     """How many rows a preview scan of at most ``n`` rows returns (0 or None: all)."""
     return read_table(spark, source_dir, table, limit=n).agg(F.count(F.lit(1)).alias("rows"))
@@ -485,6 +531,11 @@ def vendor_demand_forecast(spark: SparkSession, source_dir: str, horizon: int =
     return M.vendor_demand_forecast(_orders(spark, source_dir), horizon)
 
 
+def forecast_backtest(spark: SparkSession, source_dir: str, horizon: int = 28) -> DataFrame:
+    """The forecast's error per vendor on the last ``horizon`` days, held out, against a flat mean."""
+    return M.forecast_backtest(_orders(spark, source_dir), horizon)
+
+
 def vendor_name_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vendor codes and name variants resolved to canonical vendors."""
     return M.vendor_name_matching(_orders(spark, source_dir), read_table(spark, source_dir, "cafeterias"))

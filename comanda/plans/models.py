@@ -144,26 +144,30 @@ def vendor_demand_forecast(orders: DataFrame, horizon: int = 28, half_life: int
 
 
 def forecast_backtest(orders: DataFrame, horizon: int = 28, half_life: int = 12) -> DataFrame:
-    """Held-out error: forecasts made ``horizon`` days before the end against what happened.
+    """Per vendor: how far the forecast and a flat mean were off on the last ``horizon`` days, held out.
 
-    One row: mean absolute error of the weekday forecast and of a flat forecast
-    (each vendor's overall mean), over every vendor-day of the held-out span.
+    Both know only the days before: the forecast as :func:`vendor_demand_forecast` makes it, the
+    flat mean as orders per day since the first order of any vendor. Errors are mean absolute
+    differences to the daily orders, days without any included. Without earlier days there are no rows.
     """
     series = daily_completed_series(orders)
-    end = series.agg(F.max("day")).first()[0]
-    if end is None:
-        return series.sparkSession.createDataFrame([], "mae_weekday double, mae_flat double, days bigint")
-    cut = end - timedelta(days=horizon)
+    spark = series.sparkSession
+    start, end = series.agg(F.min("day"), F.max("day")).first()
+    cut = end and end - timedelta(days=horizon)
+    if cut is None or cut < start:
+        return spark.createDataFrame(
+            [], "vendor string, held_out_orders bigint, flat_mean double, flat_mae double, forecast_mae double")
     history = series.where(F.col("day") <= F.lit(cut))
-    actual = series.where(F.col("day") > F.lit(cut)).withColumnRenamed("day", "forecast_date")
-    forecast = weekday_forecast(history, horizon, half_life)
-    flat = history.groupBy("vendor").agg(F.avg("orders").alias("flat"))
-    joined = actual.join(forecast, ["vendor", "forecast_date"], "left").join(flat, "vendor", "left")
-    return joined.agg(
-        F.avg(F.abs(F.col("orders") - F.coalesce("forecast_orders", F.lit(0.0)))).alias("mae_weekday"),
-        F.avg(F.abs(F.col("orders") - F.coalesce("flat", F.lit(0.0)))).alias("mae_flat"),
-        F.count(F.lit(1)).alias("days"),
-    )
+    before = F.sum(F.when(F.col("day") <= F.lit(cut), F.col("orders")).otherwise(0))
+    flat = series.groupBy("vendor").agg((before / F.lit(float((cut - start).days + 1))).alias("flat_mean"))
+    days = F.array(*[F.lit(cut + timedelta(days=i)) for i in range(1, horizon + 1)])
+    held_out = flat.select("vendor", "flat_mean", F.explode(days).alias("day")).join(series, ["vendor", "day"], "left")
+    forecast = weekday_forecast(history, horizon, half_life).withColumnRenamed("forecast_date", "day")
+    rows = held_out.join(forecast, ["vendor", "day"], "left").withColumn("orders", F.coalesce("orders", F.lit(0)))
+    return rows.groupBy("vendor").agg(
+        F.sum("orders").alias("held_out_orders"), F.max("flat_mean").alias("flat_mean"),
+        F.avg(F.abs(F.col("orders") - F.col("flat_mean"))).alias("flat_mae"),
+        F.avg(F.abs(F.col("orders") - F.coalesce("forecast_orders", F.lit(0.0)))).alias("forecast_mae"))
 
 
 # --- vendor matching --------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from comanda.functions.duckdb_sql import (
 from comanda.functions.items import item_texts
 from comanda.functions.parsing import SUM_TYPE, is_cancelled, is_completed, money, name_key, period
 from comanda.operators.lookups import hot_keys, join_hot_split, sized_for_broadcast
-from comanda.operators.ranks import exact_median
+from comanda.operators.ranks import exact_median, exact_quantiles
 from comanda.operators.orders import (
     completed_distinct, distinct_orders, in_month, with_amounts, with_fees, with_times, with_vendor,
 )
@@ -65,6 +65,16 @@ def cancellation_rate_by_vendor(orders: DataFrame) -> DataFrame:
     return out.withColumn("cancel_rate", (F.col("cancelled") / F.col("placed")).cast("double"))
 
 
+def fulfilment_minutes(orders: DataFrame) -> DataFrame:
+    """Completed orders (exact repeats once) by ``vendor`` with ``minutes`` from creation to completion.
+
+    Null for orders that lack either time or finish before they start.
+    """
+    rows = with_vendor(with_times(completed_distinct(orders, "cafeteria", "fecha_creacion", "fecha_terminacion")))
+    minutes = F.expr("timestampdiff(MICROSECOND, created_at, completed_at)") / F.lit(60_000_000.0)
+    return rows.withColumn("minutes", F.when(minutes >= 0, minutes).cast("double"))
+
+
 def fulfilment_time_by_vendor(orders: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per vendor: minutes from creation to completion, mean, exact median and maximum.
 
@@ -73,23 +83,33 @@ def fulfilment_time_by_vendor(orders: DataFrame, partitions: int | None = None)
     over range partitions (:func:`exact_median`), so a vendor holding a third of
     all orders never has its durations gathered in one task.
     """
-    rows = with_vendor(with_times(completed_distinct(orders, "cafeteria", "fecha_creacion", "fecha_terminacion")))
-    minutes = F.expr("timestampdiff(MICROSECOND, created_at, completed_at)") / F.lit(60_000_000.0)
-    rows = rows.withColumn("minutes", minutes.cast("double"))
-    ok = F.col("minutes").isNotNull() & (F.col("minutes") >= 0)
-    kept = F.when(ok, F.col("minutes"))
+    rows = fulfilment_minutes(orders)
     stats = rows.groupBy("vendor").agg(
-        F.count_if(ok).alias("orders"),
-        F.count_if(~ok | F.col("minutes").isNull()).alias("skipped"),
-        F.avg(kept).alias("mean_minutes"),
-        F.max(kept).alias("max_minutes"),
+        F.count("minutes").alias("orders"),
+        F.count_if(F.col("minutes").isNull()).alias("skipped"),
+        F.avg("minutes").alias("mean_minutes"),
+        F.max("minutes").alias("max_minutes"),
     )
-    medians = exact_median(rows.withColumn("minutes", kept), "vendor", "minutes", "median_minutes", partitions)
+    medians = exact_median(rows, "vendor", "minutes", "median_minutes", partitions)
     return stats.join(medians, "vendor", "left").select(
         "vendor", "orders", "skipped", "mean_minutes", "median_minutes", "max_minutes"
     )
 
 
+def fulfilment_time_percentiles(orders: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Per vendor: the minutes within which 90 and 99 of 100 completed orders were finished, exactly.
+
+    ``measured`` orders have both times; the others are ``skipped``. Percentiles lie
+    between two orders where no single one marks them (:func:`exact_quantiles`), and
+    are null for a vendor without measured orders.
+    """
+    rows = fulfilment_minutes(orders)
+    counts = rows.groupBy("vendor").agg(
+        F.count("minutes").alias("measured"), F.count_if(F.col("minutes").isNull()).alias("skipped"))
+    tails = exact_quantiles(rows, "vendor", "minutes", {"p90_minutes": 0.9, "p99_minutes": 0.99}, partitions)
+    return counts.join(tails, "vendor", "left").select("vendor", "measured", "skipped", "p90_minutes", "p99_minutes")
+
+
 def vendor_month_over_month(history: DataFrame) -> DataFrame:
     """Per vendor and month: gross, the previous calendar month's gross, the change and its percent.
 
@@ -260,6 +280,17 @@ FROM (SELECT cafeteria AS vendor, mins, COALESCE(mins >= 0, false) AS ok
 GROUP BY 1
 """
 
+FULFILMENT_TIME_PERCENTILES_SQL = f"""
+WITH m AS (
+  SELECT cafeteria AS vendor, epoch_us({order_timestamp_sql('fecha_terminacion')}) - epoch_us(created_at) AS us
+  FROM ({COMPLETED_ORDERS_TYPED_SQL}) WHERE cafeteria IS NOT NULL
+)
+SELECT vendor, count(*) FILTER (WHERE us >= 0) AS measured, count(*) FILTER (WHERE us IS NULL OR us < 0) AS skipped,
+       quantile_cont(us / 60000000.0::DOUBLE, 0.9) FILTER (WHERE us >= 0) AS p90_minutes,
+       quantile_cont(us / 60000000.0::DOUBLE, 0.99) FILTER (WHERE us >= 0) AS p99_minutes
+FROM m GROUP BY 1
+"""
+
 CITY_REVENUE_SQL = f"""
 WITH i AS (SELECT lower(trim(nombre)) AS k, arg_min(trim(ciudad), id) AS ciudad FROM instituciones
            WHERE nombre IS NOT NULL GROUP BY 1)

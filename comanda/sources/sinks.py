@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -40,7 +41,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 def write_dataset(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                   mode: str = "errorifexists", replace_partitions: bool = False,
-                  max_records_per_file: int | None = None) -> None:
+                  max_records_per_file: int | None = None, options: dict[str, str] | None = None) -> None:
     """Writes ``df`` to ``path``.
 
     By default an existing dataset at ``path`` is an error, never silently
@@ -48,11 +49,11 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     be rewritten. ``replace_partitions`` (with ``overwrite``) replaces only the
     partitions present in ``df``. ``max_records_per_file`` splits a large
     partition into several files so one hot key is written by many tasks in
-    parallel.
+    parallel. ``options`` are the format's own.
     """
     if replace_partitions:
         mode = "overwrite"
-    writer = df.write.mode(mode).format(fmt)
+    writer = df.write.mode(mode).format(fmt).options(**options or {})
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if replace_partitions:
@@ -62,12 +63,37 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     writer.save(path)
 
 
-def read_dataset(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def start_run(base: str) -> str:
+    """A new folder under ``base`` for one run's output; readers don't see it before :func:`finish_run`."""
+    return f"{base.rstrip('/')}/runs/{uuid.uuid4().hex}"
+
+
+FINISHED = T.StructType([T.StructField("number", T.LongType()), T.StructField("run", T.StringType())])
+
+
+def finish_run(spark: SparkSession, base: str, run: str) -> None:
+    """Makes ``run`` the current output of ``base`` in one step; a run stopped before leaves the last one current.
+
+    Older runs stay until their owner removes them, so readers of one can finish.
+    """
+    log = f"{base.rstrip('/')}/finished"
+    last = read_or_empty(spark, log, FINISHED).agg(F.max("number")).first()[0] or 0
+    spark.createDataFrame([(last + 1, run.rsplit("/", 1)[1])], FINISHED).coalesce(1).write.mode("append").parquet(log)
+
+
+def current_run(spark: SparkSession, base: str) -> str | None:
+    """The folder of the last finished run under ``base``, if any."""
+    last = read_or_empty(spark, f"{base.rstrip('/')}/finished", FINISHED).agg(F.max(F.struct("number", "run"))["run"]).first()[0]
+    return last and f"{base.rstrip('/')}/runs/{last}"
+
+
+def read_dataset(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                 options: dict[str, str] | None = None) -> DataFrame:
     """Reads a written dataset with an explicit schema, partition columns included.
 
     With the schema given, partition values keep their text: key ``07`` stays ``07``.
     """
-    return spark.read.schema(schema).format(fmt).option("basePath", path).load(path)
+    return spark.read.schema(schema).format(fmt).options(**options or {}).option("basePath", path).load(path)
 
 
 def _status(spark: SparkSession, path: str):

@@ -54,8 +54,26 @@ def test_forecast_repeats_weekly_pattern(spark):
     assert len(got) == 14
     for r in got:
         assert r["forecast_orders"] == r["forecast_date"].weekday() + 1
-    err = M.forecast_backtest(_orders(spark, rows), horizon=14).first()
-    assert err["mae_weekday"] == 0 and err["mae_flat"] > 0
+    err = M.forecast_backtest(_orders(spark, rows), horizon=14).collect()
+    assert len(err) == 1 and err[0]["forecast_mae"] == 0 and err[0]["flat_mae"] > 0
+
+
+def test_backtest_errors_by_hand(spark):
+    # Made-up orders: vendor 1 has one a day from 1 January, vendor 2 starts in the held-out days, vendor 3 stops before.
+    days = {"1": range(20), "2": [17, 17, 19], "3": [2]}
+    rows = [{"id_orden": f"{v}-{i}", "fecha_creacion": (datetime(2024, 1, 1, 9) + timedelta(days=d)).isoformat(),
+             "cafeteria": v, "orden_completada": "Completada"} for v, held in days.items() for i, d in enumerate(held)]
+    got = {r["vendor"]: r for r in M.forecast_backtest(_orders(spark, rows), horizon=4).collect()}
+    assert {v: r["held_out_orders"] for v, r in got.items()} == {"1": 4, "2": 3, "3": 0}
+    assert [got[v]["flat_mean"] for v in "123"] == [1, 0, 1 / 16]
+    assert (got["1"]["forecast_mae"], got["1"]["flat_mae"], got["2"]["forecast_mae"], got["2"]["flat_mae"]) == (0, 0, 0.75, 0.75)
+    assert got["3"]["flat_mae"] == 1 / 16
+    assert M.forecast_backtest(_orders(spark, rows), horizon=20).isEmpty()
+
+
+def test_forecast_is_no_worse_than_a_flat_mean(spark, small_dir):
+    errors = M.forecast_backtest(read_table(spark, small_dir, "ordenes")).agg(F.avg("forecast_mae"), F.avg("flat_mae")).first()
+    assert errors[0] <= 1.05 * errors[1]
 
 
 def test_forecast_on_snapshot_covers_every_vendor(spark, small_dir):
