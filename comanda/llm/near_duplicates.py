@@ -33,7 +33,9 @@ SHINGLE = 5
 SIMILARITY = 80               # per cent
 SAMPLE_DOCUMENTS = 5_000      # documents that tell which shingles are frequent; it changes the cost, not the result
 FREQUENT_SHINGLES = 1_000_000  # of them at most
-GROUP_SHINGLES = 3_000_000    # shingles joined in one task; a larger family is joined part by part
+GROUP_SHINGLES = 300_000      # shingles of a family joined in one task; a larger family is joined in parts
+SLICE_SHINGLES = 1_000_000    # shingles in a slice of a family that may only hang together by chance
+LEADERS = 16                  # members of a large family that all its parts are compared with, about
 MAX_SMALL = 12
 
 _WORD = ~byte_class([(0x20, 0x20), (0x09, 0x0D)])
@@ -250,7 +252,8 @@ def _split_families(docs: DataFrame, members: DataFrame, frequent) -> DataFrame:
     in a task of its own, every shingle being sent once, and what any slice links stays together.
     """
     sizes = members.groupBy("family").agg(F.sum("size").alias("total")).where(f"total > {GROUP_SHINGLES}")
-    sizes = materialize(sizes.select("family", F.ceil(F.col("total") / GROUP_SHINGLES).alias("slices")), "large-families")
+    sizes = materialize(sizes.select("family", F.greatest(
+        F.lit(2), F.ceil(F.col("total") / SLICE_SHINGLES)).alias("slices")), "large-families")
     if sizes.isEmpty():
         return members
     sizes = sized_for_broadcast(sizes)
@@ -280,22 +283,9 @@ def _split_families(docs: DataFrame, members: DataFrame, frequent) -> DataFrame:
     return materialize(others.union(split), "split-families")
 
 
-def _large_links(docs: DataFrame, families: DataFrame, limit: int, frequent) -> DataFrame:
-    """Links among sets that are larger than ``limit`` or may be similar to such a one."""
-    members = materialize(families.where(f"size >= {shared_at_least(limit + 1)}"), "families")
-    members = _split_families(docs, members, frequent)
-    sizes = members.groupBy("family").agg(F.sum("size").alias("total"))
-    tasks = max(1, int((sizes.agg(F.sum("total")).first()[0] or 0) // GROUP_SHINGLES) * 2)
-    # Small families share a task. A large one is cut into parts, and each pair of parts is a task.
-    parts = F.ceil(F.col("total") * 2 / GROUP_SHINGLES)
-    part = F.pmod(F.xxhash64("key"), F.col("parts"))
-    pairs = F.when(F.col("parts") <= 2, F.array(F.struct(
-        F.lit(-1).cast("long").alias("family"), F.pmod(F.xxhash64("family"), F.lit(tasks)).alias("i"), F.lit(0).cast("long").alias("j"))))
-    pairs = pairs.otherwise(F.transform(
-        F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda x: x != part),
-        lambda x: F.struct(F.col("family").alias("family"), F.least(x, part).alias("i"), F.greatest(x, part).alias("j"))))
-    placed = members.join(sizes.withColumn("parts", parts), "family").select("key", pairs.alias("tasks"))
-    texts = docs.join(sized_for_broadcast(materialize(placed, "placed")), "key")
+def _links_in_tasks(docs: DataFrame, placed: DataFrame, frequent) -> DataFrame:
+    """Links between documents that meet in a task; ``placed`` has each ``key`` with its ``tasks``."""
+    texts = docs.join(sized_for_broadcast(materialize(placed.select("key", "tasks"), "placed")), "key")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -305,7 +295,51 @@ def _large_links(docs: DataFrame, families: DataFrame, limit: int, frequent) ->
 
     schema = f"key long, tasks {texts.schema['tasks'].dataType.simpleString()}, shingles binary"
     dealt = texts.mapInArrow(with_sets, schema).select("key", "shingles", F.explode("tasks").alias("task"))
-    return dealt.groupBy("task").applyInArrow(_linked, "a long, b long")
+    return materialize(dealt.groupBy("task").applyInArrow(_linked, "a long, b long"), "family-links")
+
+
+def _large_links(docs: DataFrame, families: DataFrame, limit: int, frequent) -> DataFrame:
+    """Links among sets that are larger than ``limit`` or may be similar to such a one.
+
+    Small families share tasks. A large one is dealt into parts, and each part is compared with
+    itself and with a few leaders from the whole family. Copies of one text are all linked by
+    then. Only members outside the family's main group still have to meet every part.
+    """
+    members = materialize(families.where(f"size >= {shared_at_least(limit + 1)}"), "families")
+    members = _split_families(docs, members, frequent)
+    sizes = members.groupBy("family").agg(F.sum("size").alias("total"), F.count("*").alias("n"))
+    sizes = materialize(sizes.withColumn("parts", F.ceil(F.col("total") * 2 / GROUP_SHINGLES)), "family-sizes")
+    tasks = max(1, int((sizes.agg(F.sum("total")).first()[0] or 0) // GROUP_SHINGLES) * 2)
+    shared = members.join(sizes.where("parts <= 2"), "family").select(
+        "key", F.array(F.pmod(F.xxhash64("family"), F.lit(tasks))).alias("tasks"))
+    links = _links_in_tasks(docs, shared, frequent)
+
+    large = members.join(sized_for_broadcast(sizes.where("parts > 2")), "family")
+    large = materialize(large.withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts"))), "large-families")
+    if large.isEmpty():
+        return links
+    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    leads = F.pmod(F.xxhash64("key", F.lit(1)), F.col("n")) < LEADERS
+    met = F.transform(F.when(leads, every).otherwise(F.array("part")), lambda i: F.struct(F.col("family"), i.alias("part")))
+    near = _links_in_tasks(docs, large.withColumn("tasks", met), frequent)
+    found = connected_components(near).withColumnRenamed("node", "key")
+    grouped = materialize(large.join(found, "key", "left").withColumn("component", F.coalesce("component", "key")), "grouped-members")
+    main = grouped.groupBy("family", "component").agg(F.count("*").alias("held")).groupBy("family").agg(
+        F.max_by("component", F.struct("held", "component")).alias("main"))
+    outside = F.col("component") != F.col("main")
+    grouped = grouped.join(sized_for_broadcast(materialize(main, "main-groups")), "family")
+    rests = grouped.where(outside).groupBy("family").agg(F.ceil(F.sum("size") * 2 / GROUP_SHINGLES).alias("rests"))
+    rests = materialize(rests, "members-outside")
+    if rests.isEmpty():
+        return links.union(near)
+    grouped = grouped.join(sized_for_broadcast(rests), "family").withColumn("rest", F.pmod(F.xxhash64("key", F.lit(2)), F.col("rests")))
+
+    def task(part, rest) -> F.Column:
+        return F.struct(F.col("family"), part.alias("part"), rest.alias("rest"))
+
+    met = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rests") - 1), lambda j: task(F.col("part"), j))
+    met = F.when(outside, F.array_union(met, F.transform(every, lambda i: task(i, F.col("rest"))))).otherwise(met)
+    return links.union(near).union(_links_in_tasks(docs, grouped.withColumn("tasks", met), frequent))
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

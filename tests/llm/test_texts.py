@@ -237,3 +237,23 @@ def test_near_duplicates_in_families_too_large_for_a_task(docs, texts, monkeypat
     whole = {tuple(r) for r in near_duplicates.near_duplicate_groups(docs).collect()}
     monkeypatch.setattr(near_duplicates, "GROUP_SHINGLES", 300)
     assert {tuple(r) for r in near_duplicates.near_duplicate_groups(docs).collect()} == whole
+
+
+def test_large_family_of_edited_copies(spark, monkeypatch):
+    """Made-up copies with more and more words changed: some reach others only through a third."""
+    rng = random.Random(11)
+    base, texts = [f"w{i}" for i in range(120)], []
+    for i in range(160):
+        words = texts[rng.randrange(i)].split() if i % 3 == 1 else list(base)
+        for _ in range(rng.choice([0, 1, 2, 3])):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(10_000)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(116)} for t in texts]
+    root = list(range(len(sets)))
+    for _ in sets:  # the smallest key spreads along all links
+        root = [min(root[j] for j, other in enumerate(sets) if 100 * len(one & other) >= 80 * len(one | other)) for one in sets]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    monkeypatch.setattr(near_duplicates, "GROUP_SHINGLES", 1500)
+    monkeypatch.setattr(near_duplicates, "SLICE_SHINGLES", 4000)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == dict(enumerate(root)) and len(set(root)) > 1
