@@ -24,7 +24,7 @@ UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 3_000  # labelled documents per language that a model is fitted on, about
 PIECE_BYTES = 8           # longest piece used; the vocabulary's longer ones are rare
 PART_BYTES = 32           # a longer run of letters is scored in parts of this size
-KNOWN_WORDS = 300_000     # words whose scores a worker remembers; beyond it starts afresh
+KNOWN_WORDS = 100_000     # words whose scores a worker remembers; beyond it starts afresh
 
 _LETTERS = byte_class([(0x61, 0x7A), (0x80, 0xFF)])
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm.text_blocks import LOWER, Block, blocks, byte_class, shingle_hashes, split_words
+from comanda.llm.text_blocks import LOWER, Block, blocks, byte_class, give_back_memory, shingle_hashes, split_words
 from comanda.operators.components import connected_components
 from comanda.operators.lookups import sized_for_broadcast
 from comanda.sources.sinks import materialize
@@ -240,6 +240,7 @@ def _families(sets: DataFrame) -> tuple[DataFrame, float]:
 def _linked(table: pa.Table) -> pa.Table:
     sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
     keys, group = link_sets(table["key"].to_numpy(), sets)
+    give_back_memory()
     return pa.table({"a": keys[keys != group], "b": group[keys != group]})
 
 

@@ -7,6 +7,7 @@ split it into words without a Python loop over words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -60,9 +61,18 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", max_bytes: int
             if first < batch.num_rows:
                 yield _block(held, text)
                 held, size = [], 0
+                give_back_memory()
     if held:
         yield _block(held, text)
-    pa.default_memory_pool().release_unused()  # the Python process outlives the task
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Hands freed memory back to the system, since a worker's process outlives its tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
 
 
 def _block(held: list[pa.RecordBatch], text: str) -> Block:
