@@ -26,6 +26,7 @@ from comanda.plans import vendors as V
 from comanda.plans import exports as X
 from comanda.plans import models as M
 from comanda.plans import orders as O
+from comanda.plans import report_definitions as RD
 from comanda.plans import reports as R
 from comanda.plans import search as SE
 from comanda.plans import settlement as S
@@ -34,6 +35,7 @@ from comanda.plans import statements as SM
 from comanda.streaming import orders as ST
 from comanda.sources import documents as D
 from comanda.sources.sinks import fresh_dir, read_or_empty, write_dataset
+from comanda.sources.schemas import TABLE_SCHEMAS
 from comanda.sources.tables import read_table, spread
 
 # The report date used when a job is run without one: mid-November 2024.
@@ -229,6 +231,23 @@ def newest_first_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.newest_first_ranking(_orders(spark, source_dir))
 
 
+def report_from_definition(spark: SparkSession, source_dir: str, definition: RD.ReportDefinition = RD.WITHHELD_TAXES,
+                           output_dir: str | None = None) -> DataFrame:
+    """Writes the report that ``definition`` describes and returns it read back, in its order.
+
+    Its source is a snapshot table or a job of this module, by name.
+    """
+    job = globals().get(definition.source)
+    if definition.source in TABLE_SCHEMAS:
+        source = read_table(spark, source_dir, definition.source)
+    elif getattr(job, "__module__", None) == __name__:
+        source = job(spark, source_dir)
+    else:
+        raise ValueError(f"no table or job is named {definition.source!r}")
+    out = output_dir or fresh_dir(spark, "report")
+    return RD.write_report(RD.defined_report(source, definition), definition, out)
+
+
 # --- catalog ----------------------------------------------------------------------------------
 
 def products_typed(spark: SparkSession, source_dir: str) -> DataFrame:
