@@ -15,6 +15,9 @@ from comanda.functions.parsing import (
     day_label, is_completed, money, order_timestamp, pickup_time,
 )
 from comanda.sources.schemas import ORDER_COLUMNS
+from comanda.sources.sinks import materialize
+
+_ONCE = "rows_occur_once"
 
 
 def completed(orders: DataFrame, status: str = "orden_completada") -> DataFrame:
@@ -27,16 +30,30 @@ def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
 
     The other columns take part as one digest, so long notes and item lists that a
     report doesn't need never enter the shuffle. The shuffle is hashed on whole rows, so
-    no single order, vendor or customer concentrates in one task.
+    no single order, vendor or customer concentrates in one task. Rows from
+    :func:`stored_once` are taken as they are.
     """
+    once = orders.schema["id_orden"].metadata.get(_ONCE, False)
     if not columns:
-        return orders.dropDuplicates()
+        return orders if once else orders.dropDuplicates()
     kept = [c for c in orders.columns if c == "id_orden" or c in columns]
+    if once:
+        return orders.select(*kept)
     others = [c for c in orders.columns if c not in kept]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*others)), 256))  # JSON leaves nulls out, so they differ from ''
     return orders.select(*kept, digest.alias("_others")).dropDuplicates().drop("_others")
 
 
+def stored_once(orders: DataFrame) -> DataFrame:
+    """``orders`` without exact repeats, stored and marked, so that no report looks for repeats again.
+
+    For runs that make many reports from one snapshot. The mark is metadata of ``id_orden``
+    and holds while rows are only filtered, so don't union the result with other orders.
+    """
+    order_id = F.col("id_orden").alias("id_orden", metadata={_ONCE: True})
+    return materialize(orders.dropDuplicates().withColumn("id_orden", order_id), "distinct-orders")
+
+
 def completed_distinct(orders: DataFrame, *columns: str) -> DataFrame:
     """Completed orders with exact repeats counted once, as :func:`distinct_orders` gives them."""
     return distinct_orders(completed(orders), *columns)

@@ -16,7 +16,7 @@ from comanda.functions.fees import DEFAULT_RATES, FEE_COLUMNS, FeeRates
 from comanda.functions.items import item_fields, item_record, item_texts, list_text
 from comanda.functions.parsing import MONEY_TYPE, day_label, pickup_time
 from comanda.operators.orders import (
-    completed, completed_distinct, with_fees, with_times,
+    completed, completed_distinct, distinct_orders, with_fees, with_times,
 )
 from comanda.sources.schemas import ORDER_COLUMNS
 
@@ -95,7 +95,7 @@ def normalize_orders(orders: DataFrame, rates: FeeRates = DEFAULT_RATES) -> Data
     # Sort on the three keys first and derive the wide report columns afterwards:
     # the sort's sampling pass then evaluates only the keys, and the fee split and
     # JSON work run once per row, after the shuffle. A projection keeps row order.
-    keyed = with_times(orders.dropDuplicates()).withColumn("_pickup", pickup_time("hora_recogida"))
+    keyed = with_times(distinct_orders(orders)).withColumn("_pickup", pickup_time("hora_recogida"))
     ordered = keyed.orderBy(F.desc_nulls_last("created_at"), F.desc_nulls_last("_pickup"), "id_orden")
     typed = with_fees(ordered, rates)
     notes = F.when(F.col("observacion").rlike(r"^\s*[\[{]"), F.to_json(F.try_parse_json("observacion")))

@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from comanda import jobs
+from comanda.operators.orders import distinct_orders, stored_once
 from comanda.plans import catalog as C
 from comanda.plans import orders as O
 from comanda.plans import reports as R
 from comanda.plans import settlement as S
+from comanda.sources.sinks import current_run
 from comanda.sources.tables import read_table
 
 
@@ -45,6 +48,30 @@ def test_batch_manifest_counts(spark, small_dir, tmp_path):
     assert manifest[("ingredients", "option_fill_counts")] == C.option_fill_counts(
         read_table(spark, small_dir, "ingredientes")).count()
     assert manifest[("vendors", "cafeterias")] == 30
-    assert os.path.isdir(os.path.join(out, "products", "product_stats"))
+    assert os.path.isdir(os.path.join(current_run(spark, out), "products", "product_stats"))
     empty = jobs.batch_report_run(spark, small_dir, date(2031, 1, 1), str(tmp_path / "b2"))
     assert empty.where(F.col("bundle") == "settlement").count() == 0
+
+
+def test_a_stopped_run_leaves_the_last_bundles(spark, odd_dir, tmp_path, monkeypatch):
+    out = str(tmp_path / "bundles")
+    manifest = jobs.batch_report_run(spark, odd_dir, output_dir=out).collect()
+    last = current_run(spark, out)
+    monkeypatch.setattr(C, "product_stats", lambda products: products.select(F.raise_error(F.lit("stopped"))))
+    with pytest.raises(Exception, match="stopped"):
+        jobs.batch_report_run(spark, odd_dir, output_dir=out)
+    assert current_run(spark, out) == last
+    for r in manifest:
+        assert spark.read.parquet(f"{last}/{r['bundle']}/{r['dataset']}").count() == r["rows"]
+    orders = read_table(spark, odd_dir, "ordenes")
+    rows = {r["dataset"]: r["rows"] for r in manifest}
+    assert rows["order_lines"] == O.order_lines(orders).count() and rows["completed_orders"] == O.completed_orders(orders).count()
+    stored = spark.read.parquet(f"{last}/orders/daily_orders")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, R.daily_orders(orders).collect()))
+
+
+def test_repeats_are_removed_once(spark, odd_dir):
+    orders = stored_once(read_table(spark, odd_dir, "ordenes"))
+    assert "Exchange" not in distinct_orders(orders, "monto")._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, S.vendor_totals(orders).collect())) == sorted(
+        map(tuple, S.vendor_totals(read_table(spark, odd_dir, "ordenes")).collect()))
