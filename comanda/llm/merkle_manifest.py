@@ -149,8 +149,8 @@ def with_proofs(rows: DataFrame, digest: str, group: str, key: str) -> DataFrame
     repeated or without a key have leaves of their own. No rows give no rows.
     """
     name = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    leaves, nodes, roots, height = _hashed_trees(rows.select(
-        name.alias("tree"), F.col(key).alias("key"), F.col(digest).alias("digest"), F.struct(*rows.columns).alias("about")))
+    leaves, nodes, roots, height = _hashed_trees(materialize(rows.select(  # stored, so that finding ranges hashes no row again
+        name.alias("tree"), F.col(key).alias("key"), F.col(digest).alias("digest"), F.struct(*rows.columns).alias("about")), "leaves"))
     tops, above, root, levels = _hashed_trees(roots.select(
         F.lit("").alias("tree"), F.col("tree").alias("key"), F.col("root").alias("digest"), F.col("tree").alias("about")))
     tops = _up_to_root(tops, above, levels).select(
