@@ -83,12 +83,12 @@ def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Texts are compared as in :func:`duplicate_groups`. Rows that the filter clears are
     never shuffled.
     """
-    digests = materialize(docs.select(text_digest(text).alias("_digest")), "digests")
-    words, bits, _ = _filter_of(digests, "_digest")
-    maybe, alone = split_by_filter(docs.withColumn("_digest", text_digest(text)), "_digest", words, bits)
-    slim = maybe.groupBy("_digest").agg(F.max(key).alias("_keep"))
-    stay = maybe.join(slim, (maybe["_digest"] == slim["_digest"]) & maybe[key].eqNullSafe(slim["_keep"]), "left_semi")
-    return stay.dropDuplicates(["_digest"]).unionByName(alone).drop("_digest")
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), text_digest(text).alias("digest"))
+    words, bits, _ = _filter_of(materialize(rows.select("digest"), "digests"), "digest")
+    maybe, alone = split_by_filter(rows, "digest", words, bits)
+    slim = maybe.groupBy("digest").agg(F.max("key").alias("keep"))
+    stay = maybe.join(slim, (maybe["digest"] == slim["digest"]) & maybe["key"].eqNullSafe(slim["keep"]), "left_semi")
+    return stay.dropDuplicates(["digest"]).unionByName(alone).select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -217,7 +217,7 @@ def identify(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFram
                 total[:, k] = sums[first[1:]] - sums[first[:-1]]
             best = total.argmax(axis=1)
             score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-            lettered = block.rows.column("_lettered").to_numpy(zero_copy_only=False) & known
+            lettered = block.rows.column(flag).to_numpy(zero_copy_only=False) & known
             best[~lettered], score[~lettered] = len(names) - 1, 0
             kept = [block.rows.column(k) for k in columns]
             yield pa.RecordBatch.from_arrays(
@@ -225,8 +225,9 @@ def identify(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFram
 
     docs = docs.drop("lang_pred", "score")
     columns = docs.columns
+    flag = "_".join(["lettered", *columns])  # longer than any column's name, so none is overwritten
     schema = docs.schema.add("lang_pred", "string").add("score", "double")
-    return docs.withColumn("_lettered", has_letter(text)).mapInArrow(predicted, schema)
+    return docs.withColumn(flag, has_letter(text)).mapInArrow(predicted, schema)
 
 
 def document_languages(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -257,3 +257,15 @@ def test_large_family_of_edited_copies(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SLICE_SHINGLES", 4000)
     got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert got == dict(enumerate(root)) and len(set(root)) > 1
+
+
+def test_columns_with_the_names_of_helpers_come_back_unchanged(spark):
+    """Made-up columns; only rows with a repeated text may go."""
+    names = ["_digest", "digest", "key", "row", "_word0", "_lettered"]
+    docs = spark.createDataFrame([(i, t, *[f"{n}{i}" for n in names]) for i, t in enumerate(["a b", "A b", "c", None, ""])],
+                                 ["doc_id", "text", *names])
+    left = exact_dedup.drop_duplicates(docs)
+    assert left.columns == docs.columns and sorted(r["doc_id"] for r in left.collect()) == [1, 2, 4]
+    assert left.exceptAll(docs).isEmpty()
+    told = language_id.identify(docs, language_id.PieceModel([b"a"], ["en"])).select(docs.columns)
+    assert told.exceptAll(docs).isEmpty() and told.count() == 5
