@@ -21,6 +21,7 @@ from comanda.operators.ranks import range_partitioned
 from comanda.sources.sinks import materialize
 
 DIMENSIONS = 5
+CODED_BYTES = 1 << 19  # text encoded at once: tokenizers need many times its size
 CURVE_BITS = 12  # per dimension; the key needs DIMENSIONS * CURVE_BITS bits, 63 at most
 
 
@@ -85,7 +86,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
     encoder = spark.sparkContext.broadcast(read_encoder(tokenizer_path))
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, max_bytes=CODED_BYTES):
             ids, starts = encoder.value.encode(block.data, block.offsets, end_id)
             curve = hilbert_keys(document_points(ids, starts), CURVE_BITS)
             small = ids.astype("<u2") if int(ids.max()) < 1 << 16 else ids

@@ -31,19 +31,15 @@ _LATIN_WORD = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _SPACES_TO_ONE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 
-def without_normalizer(definition: str) -> str | None:
-    """The same tokenizer for lower-case text of Latin letters, on which its normalizer would do nothing.
+def plain_words_only_lowered(definition: str) -> bool:
+    """Whether a tokenizer's normalizer would do nothing to lower-case words of Latin letters.
 
-    None if there is no normalizer, or one that does more to such words than
-    lower-casing, composing accents and joining white space.
+    It may lower-case, compose accents and join white space, but no more.
     """
-    parts = json.loads(definition)
-    steps = parts.get("normalizer") or {}
+    steps = json.loads(definition).get("normalizer") or {}
     steps = steps.get("normalizers", [steps])
-    if {"type": "Lowercase"} not in steps or any(
-            step not in ({"type": "NFC"}, {"type": "Lowercase"}, _SPACES_TO_ONE) for step in steps):
-        return None
-    return json.dumps(parts | {"normalizer": None})
+    return {"type": "Lowercase"} in steps and all(
+        step in ({"type": "NFC"}, {"type": "Lowercase"}, _SPACES_TO_ONE) for step in steps)
 
 
 def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,31 +69,32 @@ class Encoder:
     pieces it meets, and gives up that memory when it gets tasks that don't use this encoder.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, lower_first: bool | None = None):
         self._definition = definition
+        self._lower_first = plain_words_only_lowered(definition) if lower_first is None else lower_first
         self._known: dict[bytes, bytes] = {}
 
     def __reduce__(self):
-        return Encoder, (self._definition,)
+        return Encoder, (self._definition, self._lower_first)
 
     @cached_property
-    def _tokenizers(self) -> tuple:
-        """The tokenizer, and the one for plain words if there is any."""
+    def _tokenizer(self):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
-        plain = without_normalizer(self._definition)
-        return Tokenizer.from_str(self._definition), Tokenizer.from_str(plain) if plain else None
+        return Tokenizer.from_str(self._definition)
 
     def piece_ids(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each piece as little-endian unsigned 32-bit integers."""
         known = self._known
-        tokenizer, for_words = self._tokenizers
+        tokenizer = self._tokenizer
         new = {p: p.decode() for p in pieces if p not in known}
         fresh = {}
-        if for_words:  # the normalizer takes a third of the time, and most pieces are plain words
+        if self._lower_first:  # the normalizer takes a third of the time, and most pieces are plain words
             words = {p: text.lower() for p, text in new.items() if _LATIN_WORD.fullmatch(text)}
-            fresh = self._coded(for_words, words)
+            normalizer, tokenizer.normalizer = tokenizer.normalizer, None
+            fresh = self._coded(tokenizer, words)
+            tokenizer.normalizer = normalizer
             new = {p: text for p, text in new.items() if p not in words}
         fresh |= self._coded(tokenizer, new)
         out = [known[p] if p in known else fresh[p] for p in pieces]
@@ -108,8 +105,8 @@ class Encoder:
     @staticmethod
     def _coded(tokenizer, texts: dict[bytes, str]) -> dict[bytes, bytes]:
         out, pieces = {}, list(texts)
-        for first in range(0, len(pieces), 10_000):
-            part = pieces[first:first + 10_000]
+        for first in range(0, len(pieces), 2_000):
+            part = pieces[first:first + 2_000]
             coded = tokenizer.encode_batch_fast([texts[p] for p in part], add_special_tokens=False)
             out.update((p, array("I", c.ids).tobytes()) for p, c in zip(part, coded, strict=True))
         return out
