@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from comanda.llm.suffix_hashes import BASES, PrefixHashes, nearest
 from comanda.llm.text_blocks import Block, binary_array, blocks, mixed, take_runs, text_bytes
-from comanda.operators.lookups import join_hot_split, sized_for_broadcast
+from comanda.operators.lookups import join_hot_split
 from comanda.sources.sinks import materialize
 
 SPAN = 400             # bytes of a string that must not occur twice
@@ -172,7 +172,8 @@ def repeated_spans(docs: DataFrame, hot_cells: int = HOT_CELLS) -> DataFrame:
             yield from repeated_ranges(pa.Table.from_batches(held)).to_batches()
 
     names = ["anchor", "n", "doc", "start", "shift", "cells", "bytes"]
-    parts = docs.join(sized_for_broadcast(wanted), "doc").select("doc", "text", "wanted").mapInArrow(
+    parts = docs.join(wanted.hint("merge"), "doc")  # too many to broadcast in a large corpus
+    parts = parts.select("doc", "text", "wanted").mapInArrow(
         cut, "anchor long, n long, doc long, start long, shift int, cells long, bytes binary")
     spans = "doc long, start long, end long"
     few = parts.where(F.col("cells") <= hot_cells).repartition("anchor").sortWithinPartitions("anchor")
@@ -221,7 +222,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
                 ["key", "n_bytes", "kept", "removed"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.join(sized_for_broadcast(spans), "doc", "left").select("key", "text", "spans").mapInArrow(
+    return docs.join(spans.hint("merge"), "doc", "left").select("key", "text", "spans").mapInArrow(
         removed, f"key {kind}, n_bytes long, kept binary, removed array<struct<start: bigint, end: bigint>>"
     ).withColumnRenamed("key", key)
 
