@@ -172,8 +172,8 @@ def repeated_spans(docs: DataFrame, hot_cells: int = HOT_CELLS) -> DataFrame:
             yield from repeated_ranges(pa.Table.from_batches(held)).to_batches()
 
     names = ["anchor", "n", "doc", "start", "shift", "cells", "bytes"]
-    parts = docs.join(wanted.hint("merge"), "doc")  # too many to broadcast in a large corpus
-    parts = parts.select("doc", "text", "wanted").mapInArrow(
+    # Stretches grow with the corpus, so they are never broadcast.
+    parts = docs.join(wanted.hint("merge"), "doc").select("doc", "text", "wanted").mapInArrow(
         cut, "anchor long, n long, doc long, start long, shift int, cells long, bytes binary")
     spans = "doc long, start long, end long"
     few = parts.where(F.col("cells") <= hot_cells).repartition("anchor").sortWithinPartitions("anchor")
