@@ -17,8 +17,11 @@ from pyspark.sql import types as T
 
 from comanda.operators import orders as order_ops
 from comanda.plans import batch as B
+from comanda.plans import cancellations as CN
 from comanda.plans import catalog as C
+from comanda.plans import cubes as CB
 from comanda.plans import customers as CU
+from comanda.plans import kitchens as KI
 from comanda.plans import prices as P
 from comanda.plans import quality as Q
 from comanda.plans import receipts as RC
@@ -560,6 +563,26 @@ def vendor_name_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.vendor_name_matching(_orders(spark, source_dir), read_table(spark, source_dir, "cafeterias"))
 
 
+# --- operations -------------------------------------------------------------------------------
+
+def kitchen_load_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most orders each vendor's kitchen had open at once, day by day."""
+    return KI.kitchen_load_by_day(_orders(spark, source_dir))
+
+
+def cancellation_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What cancelled orders cost each vendor per month and reason."""
+    return CN.cancellation_losses(_orders(spark, source_dir), read_table(spark, source_dir, "eventos_orden"))
+
+
+def sales_cube(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Sales totals for every mix of month, city, vendor and takeaway, written as a table and read back."""
+    cube = CB.sales_cube(_orders(spark, source_dir), read_table(spark, source_dir, "instituciones"))
+    path = output_dir or fresh_dir(spark, "sales-cube")
+    write_dataset(cube, path)
+    return spark.read.schema(cube.schema).parquet(path)
+
+
 # --- search -----------------------------------------------------------------------------------
 
 def table_search_page(spark: SparkSession, source_dir: str, table: str = "ordenes", term: str | None = "piña",

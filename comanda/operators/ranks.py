@@ -123,3 +123,20 @@ def greatest_before(df: DataFrame, time: str, value: str, name: str, partitions:
     carry = F.when(F.col(time) == F.col("_low"), F.col("_smaller")).otherwise(F.col("_earlier"))
     seen = ranged.withColumn("_inside", inside).join(F.broadcast(carried), "_part", "left")
     return seen.select(*df.columns, F.when(F.col(time).isNotNull(), F.greatest("_inside", carry)).alias(name))
+
+
+def running_total(df: DataFrame, key: str, time: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``name``: the sum of ``value`` over the rows of the same ``key`` up to and including this ``time``.
+
+    Each pair of ``key`` and ``time`` must occur once. Rows are split into ranges of both and
+    stored, so a key with very many rows spreads over many tasks; each range sums within itself
+    and takes over one total per key from those before it.
+    """
+    n = partitions or shuffle_partitions(df.sparkSession)
+    ranged = materialize(df.repartitionByRange(n, key, time).withColumn("_part", F.spark_partition_id()), "time-ranges")
+    totals = ranged.groupBy(key, "_part").agg(F.sum(value).alias("_sum"))  # a key's ranges, at most n
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(key, "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.sum(value).over(Window.partitionBy(key, "_part").orderBy(time).rowsBetween(Window.unboundedPreceding, 0))
+    return ranged.withColumn("_inside", inside).join(carried, [key, "_part"]).select(
+        *[F.col(f"`{c}`") for c in df.columns], (F.col("_before") + F.col("_inside")).alias(name))

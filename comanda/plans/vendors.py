@@ -137,11 +137,11 @@ def vendor_monthly_rank(history: DataFrame) -> DataFrame:
     )
 
 
-def city_revenue(orders: DataFrame, institutions: DataFrame) -> DataFrame:
-    """Gross of completed orders per city, through the order's institution name.
+def with_city(orders: DataFrame, institutions: DataFrame) -> DataFrame:
+    """``orders`` with ``ciudad``, the city of the order's institution.
 
     Names match trimmed and lower-cased; when several institutions share a name
-    the least id wins. Orders matching none (or a city-less one) go to a null city.
+    the least id wins. Orders matching none (or a city-less one) get a null city.
     The institution list is broadcast after its size is checked.
     """
     inst = (
@@ -149,9 +149,13 @@ def city_revenue(orders: DataFrame, institutions: DataFrame) -> DataFrame:
         .groupBy(F.lower(F.trim("nombre")).alias("_name"))
         .agg(F.min_by(F.trim("ciudad"), F.col("id")).alias("ciudad"))
     )
-    rows = with_amounts(completed_distinct(orders, "institucion", "monto", "tasa")).withColumn("_name", F.lower(F.trim("institucion")))
-    joined = rows.join(sized_for_broadcast(inst), "_name", "left")
-    return joined.groupBy("ciudad").agg(F.count(F.lit(1)).alias("orders"), _sum0("monto_value").alias("gross"))
+    return orders.withColumn("_name", F.lower(F.trim("institucion"))).join(sized_for_broadcast(inst), "_name", "left").drop("_name")
+
+
+def city_revenue(orders: DataFrame, institutions: DataFrame) -> DataFrame:
+    """Gross of completed orders per city; orders without a known city go to a null one."""
+    rows = with_city(with_amounts(completed_distinct(orders, "institucion", "monto", "tasa")), institutions)
+    return rows.groupBy("ciudad").agg(F.count(F.lit(1)).alias("orders"), _sum0("monto_value").alias("gross"))
 
 
 def unknown_vendor_orders(orders: DataFrame, vendors: DataFrame) -> DataFrame:
