@@ -15,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comanda.llm.pretokens import read_encoder, tokenizer_file
-from comanda.llm.text_blocks import blocks, mixed
+from comanda.llm.pretokens import KNOWN_PIECES, read_encoder, tokenizer_file
+from comanda.llm.text_blocks import BLOCK_BYTES, blocks, mixed
 from comanda.operators.ranks import range_partitioned
 from comanda.sources.sinks import materialize
 
 DIMENSIONS = 5
-CODED_BYTES = 1 << 19  # text encoded at once: tokenizers need many times its size
 CURVE_BITS = 12  # per dimension; the key needs DIMENSIONS * CURVE_BITS bits, 63 at most
 
 
@@ -71,7 +70,8 @@ def document_points(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def pack_sequences(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1,
-                   key: str = "doc_id", text: str = "text") -> DataFrame:
+                   key: str = "doc_id", text: str = "text", known_pieces: int = KNOWN_PIECES,
+                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Packs whole texts, each followed by ``end_id``, into sequences of ``length`` tokens.
 
     Returns a row per piece of a document: ``key``, ``start`` (the document's ids
@@ -80,13 +80,14 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
     A sequence is its pieces in order of ``offset``. Documents equal in content lie
     side by side, ordered by ``key``. A null or empty text gives the end id alone;
     rows sharing a key are packed separately; other columns are ignored; no documents
-    give no pieces.
+    give no pieces. ``known_pieces`` (remembered by a worker) and ``block_bytes`` (of text encoded
+    at once) trade a worker's memory for speed; the result is the same.
     """
     spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(read_encoder(tokenizer_path))
+    encoder = spark.sparkContext.broadcast(read_encoder(tokenizer_path, known_pieces))
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, max_bytes=CODED_BYTES):
+        for block in blocks(batches, max_bytes=block_bytes):
             ids, starts = encoder.value.encode(block.data, block.offsets, end_id)
             curve = hilbert_keys(document_points(ids, starts), CURVE_BITS)
             small = ids.astype("<u2") if int(ids.max()) < 1 << 16 else ids

@@ -69,13 +69,14 @@ class Encoder:
     pieces it meets, and gives up that memory when it gets tasks that don't use this encoder.
     """
 
-    def __init__(self, definition: str, lower_first: bool | None = None):
+    def __init__(self, definition: str, known_pieces: int = KNOWN_PIECES, lower_first: bool | None = None):
         self._definition = definition
+        self._most = known_pieces
         self._lower_first = plain_words_only_lowered(definition) if lower_first is None else lower_first
         self._known: dict[bytes, bytes] = {}
 
     def __reduce__(self):
-        return Encoder, (self._definition, self._lower_first)
+        return Encoder, (self._definition, self._most, self._lower_first)
 
     @cached_property
     def _tokenizer(self):
@@ -98,7 +99,7 @@ class Encoder:
             new = {p: text for p, text in new.items() if p not in words}
         fresh |= self._coded(tokenizer, new)
         out = [known[p] if p in known else fresh[p] for p in pieces]
-        if len(known) + len(fresh) <= KNOWN_PIECES:
+        if len(known) + len(fresh) <= self._most:
             known.update(fresh)
         return out
 
@@ -129,10 +130,10 @@ class Encoder:
         return out, starts + texts
 
 
-def read_encoder(path: str) -> Encoder:
+def read_encoder(path: str, known_pieces: int = KNOWN_PIECES) -> Encoder:
     """The encoder for a tokenizer's JSON file, read once on the driver so that tasks need no file of their own."""
     with open(path, encoding="utf-8") as file:
-        return Encoder(file.read())
+        return Encoder(file.read(), known_pieces)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -45,8 +45,11 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents' tokens in sequences of 2048."""
-    return pack_sequences(docs, tokenizer_file("word_bpe_49k.json"))
+    """The documents' tokens in sequences of 2048.
+
+    Executors still hold memory from the stages before, so workers take less of their own here.
+    """
+    return pack_sequences(docs, tokenizer_file("word_bpe_49k.json"), known_pieces=250_000, block_bytes=1 << 19)
 
 
 STAGES = [
