@@ -33,6 +33,7 @@ SHINGLE = 5
 SIMILARITY = 80               # per cent
 SAMPLE_DOCUMENTS = 5_000      # documents that tell which shingles are frequent; it changes the cost, not the result
 FREQUENT_SHINGLES = 1_000_000  # of them at most
+SHORT_LIST = 64               # sets that hold a shingle, up to which all their pairs are counted
 GROUP_SHINGLES = 300_000      # shingles of a family joined in one task; a larger family is joined in parts
 SLICE_SHINGLES = 1_000_000    # shingles in a slice of a family that may only hang together by chance
 LEADERS = 16                  # members of a large family that all its parts are compared with, about
@@ -225,18 +226,43 @@ def _families(sets: DataFrame) -> tuple[DataFrame, float]:
     each = sets.select("key", "size", F.explode("first").alias("shingle"))
     rare = each.where("shingle >= 0")
     again = rare.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    repeated = rare.join(again, "shingle").union(each.where("shingle < 0").select("shingle", "key", "size"))
+    repeated = rare.join(again, "shingle").select("shingle", "key", "size").union(
+        each.where("shingle < 0").select("shingle", "key", "size"))
     repeated = materialize(repeated, "repeated-shingles")
     enough = repeated.groupBy("key", "size").agg(F.count("*").alias("n")).where(
         "n >= 1 + floor(floor(size * 0.8) / 20)").select("key", "size")
     enough = materialize(enough, "candidates")
     links = repeated.join(enough.select("key"), "key", "left_semi")
-    lists = materialize(links.groupBy("shingle").agg(F.min("key").alias("least"), F.count("*").alias("n")).where("n > 1"), "lists")
+    lists = materialize(links.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "lists")
     length = lists.agg(F.avg("n")).first()[0] or 0.0
-    family = connected_components(links.join(lists, "shingle").select(F.col("key").alias("a"), F.col("least").alias("b")))
+    held = links.join(lists, "shingle").select("shingle", "key", "size", (F.col("n") > SHORT_LIST).alias("long"))
+    family = connected_components(_possible_links(materialize(held, "held-shingles")))
     return enough.join(family, enough["key"] == family["node"]).select("key", "size", F.col("component").alias("family")), length
 
 
+def _possible_links(held: DataFrame) -> DataFrame:
+    """Links that connect all sets that may be similar; ``held`` has each ``shingle`` of a set and whether its list is ``long``.
+
+    Texts share single shingles by chance, the more so the more texts there are. So the pairs
+    in short lists are counted, and only those count that share the needed number, less what
+    they could share in long lists. Similar sets that meet in long lists alone each hold the
+    needed number there. Such sets are linked with the first of them in each long list.
+    """
+    in_long = held.where("long").groupBy("key", "size").agg(F.count("*").alias("in_long"))
+    in_long = materialize(in_long, "in-long-lists")
+    short = held.where("NOT long").join(sized_for_broadcast(in_long.drop("size")), "key", "left").select(
+        "shingle", F.struct("key", "size", F.coalesce("in_long", F.lit(0)).alias("in_long")).alias("one"))
+    pairs = short.withColumnRenamed("one", "a").join(short.withColumnRenamed("one", "b"), "shingle").where(
+        f"a.key < b.key AND 100 * least(a.size, b.size) >= {SIMILARITY} * greatest(a.size, b.size)")
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n")).where(
+        "n + least(a.in_long, b.in_long) >= 1 + floor(least(a.size, b.size) / 20)")
+    rich = in_long.where("in_long >= 1 + floor(floor(size * 0.8) / 20)").select("key")
+    long = held.where("long").join(sized_for_broadcast(rich), "key").select("shingle", "key")
+    least = long.groupBy("shingle").agg(F.min("key").alias("least"))
+    return pairs.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).union(
+        long.join(least, "shingle").select("key", "least"))
+
+
 def _linked(table: pa.Table) -> pa.Table:
     sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
     keys, group = link_sets(table["key"].to_numpy(), sets)

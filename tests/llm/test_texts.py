@@ -249,9 +249,10 @@ def test_large_family_of_edited_copies(spark, monkeypatch):
             words[rng.randrange(len(words))] = f"x{rng.randrange(10_000)}"
         texts.append(" ".join(words))
     sets = [{tuple(t.split()[k:k + 5]) for k in range(116)} for t in texts]
+    links = [[j for j, other in enumerate(sets) if 100 * len(one & other) >= 80 * len(one | other)] for one in sets]
     root = list(range(len(sets)))
     for _ in sets:  # the smallest key spreads along all links
-        root = [min(root[j] for j, other in enumerate(sets) if 100 * len(one & other) >= 80 * len(one | other)) for one in sets]
+        root = [min(root[j] for j in linked) for linked in links]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     monkeypatch.setattr(near_duplicates, "GROUP_SHINGLES", 1500)
     monkeypatch.setattr(near_duplicates, "SLICE_SHINGLES", 4000)
@@ -269,3 +270,18 @@ def test_columns_with_the_names_of_helpers_come_back_unchanged(spark):
     assert left.exceptAll(docs).isEmpty()
     told = language_id.identify(docs, language_id.PieceModel([b"a"], ["en"])).select(docs.columns)
     assert told.exceptAll(docs).isEmpty() and told.count() == 5
+
+
+def test_shingles_shared_by_chance_make_no_families(spark):
+    # Each set shares one shingle with the next, which is too few for any two to be similar; the last two share five.
+    sets = [(i, 40, [i, i + 1, *range(1000 + 20 * i, 1009 + 20 * i)]) for i in range(50)]
+    sets += [(k, 40, [*range(5000, 5005), *range(100 * k, 100 * k + 6)]) for k in (60, 70)]
+    families, _ = near_duplicates._families(spark.createDataFrame(sets, "key long, size long, first array<bigint>"))
+    assert {tuple(r) for r in families.collect()} == {(60, 40, 60), (70, 40, 60)}
+
+
+def test_near_duplicates_whichever_lists_are_long(docs, monkeypatch):
+    whole = {tuple(r) for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    for length in (1, 2):
+        monkeypatch.setattr(near_duplicates, "SHORT_LIST", length)
+        assert {tuple(r) for r in near_duplicates.near_duplicate_groups(docs).collect()} == whole
