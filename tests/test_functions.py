@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from comanda.functions import items
 from comanda.functions import parsing as P
 from comanda.functions.fees import fee_columns
 from comanda.functions.items import item_fields, item_record, item_texts
@@ -44,6 +45,20 @@ def test_pickup_time(spark):
     assert got == ["09:05:00", "13:05:00", "00:30:00", "13:46:00", None, None, None, "07:08:09"]
 
 
+def test_readers_do_slow_work_once_a_row(spark):
+    assert "format_string" not in str(P.pickup_time("hora_recogida"))
+    assert str(items.list_text("productos_json")).count("try_parse_json") == 1
+
+
+def test_item_list_is_one_whole_json_value(spark):
+    # Made-up texts that begin with a JSON value; only the first four are nothing else.
+    texts = ['[{"a": 1}]', ' {"a": 1} ', "[]", "3", "[1] x", "1, 2", '{"a": 1}, {"b": 2}', '1}, {"v": 2', "1, 1]", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("m", items.parsed_with_mark(F.col("t")))
+    got = df.select(items.list_text("t"), items.compact_list("t", F.col("m"))).collect()
+    assert [tuple(r) for r in got] == [
+        ('[{"a": 1}]', '[{"a":1}]'), ('[ {"a": 1} ]', '[{"a":1}]'), ("[]", "[]"), ("3", "3"), *[(None, None)] * 6]
+
+
 def test_day_first_dates_and_labels(spark):
     assert _one(spark, ["05/11/2024", "5/1/2024", "31/02/2024"], P.day_first_date) == [
         dt.date(2024, 11, 5), dt.date(2024, 1, 5), None]
