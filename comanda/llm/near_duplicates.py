@@ -32,6 +32,7 @@ from comanda.sources.sinks import materialize
 SHINGLE = 5
 SIMILARITY = 80               # per cent
 SAMPLE_DOCUMENTS = 5_000      # documents that tell which shingles are frequent; it changes the cost, not the result
+SAMPLE_SHARE = 0.2            # of all documents, where that is more: lists of shingles taken for rare then stay short
 FREQUENT_SHINGLES = 1_000_000  # of them at most
 SHORT_LIST = 64               # sets that hold a shingle, up to which all their pairs are counted
 GROUP_SHINGLES = 300_000      # shingles of a family joined in one task; a larger family is joined in parts
@@ -78,14 +79,14 @@ def shingle_sets(block: Block, frequent: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def frequent_shingles(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> np.ndarray:
-    """Shingles that several of about ``documents`` sampled documents hold, sorted."""
+    """Shingles that several sampled documents hold, sorted; about ``documents`` or a share of all are sampled."""
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             sets = list(shingle_sets(block, np.zeros(0, np.uint64)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).astype(np.int64))], ["shingle"])
 
-    share = int(1e6 * min(1, documents / max(docs.count(), 1)))
+    share = int(1e6 * min(1, max(SAMPLE_SHARE, documents / max(docs.count(), 1))))
     picked = docs.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share).select("text")
     found = picked.mapInArrow(held, "shingle long").groupBy("shingle").count().where("count >= 4")
     found = found.orderBy(F.desc("count"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").toArrow()

@@ -280,6 +280,12 @@ def test_shingles_shared_by_chance_make_no_families(spark):
     assert {tuple(r) for r in families.collect()} == {(60, 40, 60), (70, 40, 60)}
 
 
+def test_frequent_shingles_are_found_however_many_documents(spark):
+    texts = [(k, f"the same five words here then number {k}" if k % 4 == 0 else f"text {k} has {k} words of {k} own") for k in range(800)]
+    docs = spark.createDataFrame(texts, "key long, text string")
+    assert len(near_duplicates.frequent_shingles(docs, documents=1)) == 3
+
+
 def test_near_duplicates_whichever_lists_are_long(docs, monkeypatch):
     whole = {tuple(r) for r in near_duplicates.near_duplicate_groups(docs).collect()}
     for length in (1, 2):
