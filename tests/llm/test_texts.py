@@ -4,8 +4,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -168,6 +170,24 @@ def test_repeated_passages(docs, texts, hot_cells):
         assert sum(s["end"] - s["start"] for s in r["removed"]) == len(gone)
 
 
+def test_many_nearly_equal_cells_are_compared_in_little_memory():
+    """Made-up cells: one passage of 736 bytes, each time with another byte changed outside its anchor."""
+    passage = random.Random(3).choices(b"abcdefgh", k=736)
+    changed = [(k, sign) for sign in b"123" for k in (*range(336), *range(400, 736))]
+    n = len(changed)
+    cells = pa.table({"anchor": [1] * n, "n": [1] * n, "doc": range(n), "start": [10] * n, "shift": [336] * n,
+                      "bytes": [bytes([*passage[:k], sign, *passage[k + 1:]]) for k, sign in changed]})
+    tracemalloc.start()
+    try:
+        got = repeated_passages.repeated_ranges(cells).to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert got == [{"doc": i, "start": 10 + (k + 1 if k < 336 else 0), "end": 10 + (736 if k < 336 else k)}
+                   for i, (k, _) in enumerate(changed)]
+    assert peak < 75e6
+
+
 def test_languages_are_told_apart(spark):
     texts = {"en": "the weather was fine and they walked through the old town", "es": "el tiempo era bueno y caminaron por la ciudad vieja",
              "de": "das Wetter war schön und sie gingen durch die alte Stadt"}
